@@ -1,0 +1,11 @@
+"""DuckDB SQL stating the result of reports that plain SQL can express.
+
+The SQL runs over the input tables registered as views under their names.
+Tests compare each report with its statement.
+"""
+
+from __future__ import annotations
+
+from paymart.plans.sql import ORACLE_SQL
+
+__all__ = ["ORACLE_SQL"]
