@@ -20,6 +20,20 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A few large files with one row group each read as a handful of splits,
+    which would leave most cores idle while JSON is parsed.  A scan that
+    already has as many splits as the cluster has cores, as any large input
+    does, is left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def broker(tables_dir: str) -> BrokerSource:
     """The folder's payment records as a broker source."""
     return BrokerSource(path=tables_dir, glob=f"{RECORDS}.parquet")
@@ -36,7 +50,7 @@ def records(spark: SparkSession, tables_dir: str, topics=PAYMENT_TOPICS, pattern
 def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payment record of every topic."""
     configure(spark)
-    return table(spark, tables_dir, RECORDS)
+    return spread(table(spark, tables_dir, RECORDS))
 
 
 def payment_lines(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:

@@ -91,8 +91,16 @@ def read_records(
     pattern: str | None = None,
     starting_offsets="earliest",
     ending_offsets="latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Bounded read of topic history between offset bounds."""
+    """Bounded read of topic history between offset bounds.
+
+    `min_partitions` asks for at least that many input partitions, so that
+    parsing is spread over the cores even when a few broker partitions (or
+    a few large files) hold the history; it defaults to the session's
+    default parallelism.
+    """
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if source.servers:
         reader = (
             spark.read.format("kafka")
@@ -100,6 +108,7 @@ def read_records(
             .options(**_subscription(topics, pattern))
             .option("startingOffsets", _offsets_text(starting_offsets))
             .option("endingOffsets", _offsets_text(ending_offsets))
+            .option("minPartitions", str(wanted))
             .options(**source.options)
         )
         return reader.load()
@@ -107,6 +116,8 @@ def read_records(
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     df = reader.parquet(source.path)
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
     return df.where(topic_filter(topics, pattern) & offset_filter(starting_offsets, ending_offsets))
 
 
@@ -117,6 +128,7 @@ def stream_records(
     pattern: str | None = None,
     starting_offsets="latest",
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Records as an unbounded stream.
 
@@ -124,7 +136,8 @@ def stream_records(
     resume from the checkpoint.  A folder source reads the files present when
     the query starts and then each new file once, so a stream started before
     the records arrive misses none, as with 'latest'.  `max_per_trigger`
-    caps offsets (Kafka) or files (folder) per micro-batch.
+    caps offsets (Kafka) or files (folder) per micro-batch; with Kafka,
+    `min_partitions` splits large topic partitions within a micro-batch.
     """
     if source.servers:
         reader = (
@@ -136,6 +149,8 @@ def stream_records(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load()
     reader = spark.readStream.schema(BROKER_RECORD)
     if source.glob:
