@@ -168,8 +168,13 @@ def card_activity_by_minute(lines: DataFrame, watermark: str | None = None) -> D
     timed = lines.where(F.col("transaction_timestamp").isNotNull())
     if watermark:
         timed = timed.withWatermark("transaction_timestamp", watermark)
-    latest_first = F.struct(
-        F.col("transaction_timestamp"), F.col("price").isNotNull(), F.coalesce(F.col("price"), F.lit(0.0))
+    # The latest line wins; among lines of that time a priced line beats an
+    # unpriced one and the higher price wins.
+    latest = F.struct(
+        F.col("transaction_timestamp").alias("ts"),
+        F.col("price").isNotNull().alias("priced"),
+        F.coalesce(F.col("price"), F.lit(0.0)).alias("amount"),
+        F.col("price").alias("price"),
     )
     return (
         timed.groupBy(
@@ -182,7 +187,7 @@ def card_activity_by_minute(lines: DataFrame, watermark: str | None = None) -> D
             F.count(F.lit(1)).alias("transaction_count"),
             money_total(F.col("price")).alias("_total"),
             F.max("transaction_timestamp").alias("last_transaction"),
-            F.max_by(F.col("price"), latest_first).alias("last_transaction_amount"),
+            F.max(latest).alias("_latest"),
         )
         .select(
             "window",
@@ -192,7 +197,7 @@ def card_activity_by_minute(lines: DataFrame, watermark: str | None = None) -> D
             "transaction_count",
             to_money(F.col("_total")).alias("total_amount"),
             "last_transaction",
-            "last_transaction_amount",
+            F.col("_latest.price").alias("last_transaction_amount"),
         )
     )
 

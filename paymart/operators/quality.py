@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paymart.functions.money import PRICE, money_total, to_money
 from paymart.functions.text import mask_card
 from paymart.functions.timefns import utc_date
-from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast
+from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast, salted_join
 from paymart.operators.messages import message_struct
 from paymart.schemas import LINE_ITEM_COLUMNS
 
@@ -112,10 +112,11 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
 
 
 def _flag_matches(facts: DataFrame, keys: DataFrame, on: str, flag: str, max_rows: int) -> DataFrame:
+    bound = keys
     keys = keys.select(F.col(on).cast(facts.schema[on].dataType).alias(on)).distinct().withColumn(flag, F.lit(True))
-    if fits_broadcast(keys, max_rows):
-        keys = F.broadcast(keys)
-    return facts.join(keys, on=on, how="left")
+    if fits_broadcast(bound, max_rows):
+        return facts.join(F.broadcast(keys), on=on, how="left")
+    return salted_join(facts, keys, on)
 
 
 def dimension_join_misses(

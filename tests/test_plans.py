@@ -62,3 +62,32 @@ def test_marts_aggregate_partially_before_the_shuffle(spark, sf0001):
 def test_json_is_parsed_once_per_record(spark, sf0001):
     plan = _plan(payment_lines(spark, sf0001))
     assert plan.count("from_json") == 1
+
+
+def test_hot_merchant_lines_are_spread_when_joined_by_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from paymart.operators.enrich import hot_keys, lookup_join
+
+    # One merchant holds a third of the lines; the lookup is joined by shuffle.
+    lines = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("10000001")).otherwise((F.col("id") % 1000).cast("string")).alias("organization_id"),
+        F.col("id").alias("n"),
+    )
+    lines = lines.unionByName(spark.createDataFrame([(None, -1)], "organization_id string, n bigint"))
+    merchants = spark.range(1000).select(F.col("id").cast("string").alias("organization_id"), F.col("id").alias("m"))
+    merchants = merchants.unionByName(spark.createDataFrame([("10000001", 42)], "organization_id string, m bigint"))
+    assert hot_keys(lines, "organization_id") == ["10000001"]
+    salted = lookup_join(lines, merchants, "organization_id", max_rows=0)
+    plain = lines.join(F.broadcast(merchants), "organization_id", "left")
+    assert salted.count() == plain.count() == 30_001
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan and "BroadcastHashJoin" not in plan
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot = salted.where(F.col("organization_id") == "10000001")
+        tasks = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
