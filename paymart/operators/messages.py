@@ -63,7 +63,7 @@ def explode_basket(parsed: DataFrame, keep: Sequence[str] = ("transaction",)) ->
     return basket_elements(parsed, "orders", keep).withColumnRenamed("_p", "purchase")
 
 
-def basket_elements(df: DataFrame, orders: str, keep: Sequence[str]) -> DataFrame:
+def basket_elements(df: DataFrame, orders, keep: Sequence[str]) -> DataFrame:
     """One row per element of the `orders` array as `_p`, null elements included.
 
     posexplode_outer plus a non-null index filter yields the same rows as
@@ -108,6 +108,24 @@ def line_items(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) ->
     return exploded.select(*keep, *_line_columns("_m", "_p"))
 
 
+def timed_line_items(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Line items of the messages whose event time is readable, for event-time windows.
+
+    The same rows as `line_items` without the lines whose
+    transaction_timestamp is null.  Untimed messages explode an empty basket
+    instead of being filtered, and the timestamp column is declared non-null,
+    so no null check is left for the optimizer to push below the JSON parse,
+    where it would parse every payload a second time.
+    """
+    parsed = df.select(*keep, message_struct(F.col(value)).alias("_m"))
+    parsed = parsed.withColumn("_ts", parse_event_time(F.col("_m.transaction_time")))
+    timed_orders = F.when(F.col("_ts").isNotNull(), F.col("_m.orders"))
+    exploded = basket_elements(parsed, timed_orders, [*keep, "_m", "_ts"])
+    columns = _line_columns("_m", "_p")
+    columns[1] = F.coalesce(F.col("_ts"), F.timestamp_micros(F.lit(0))).alias("transaction_timestamp")
+    return exploded.select(*keep, *columns)
+
+
 def add_event_date(lines: DataFrame) -> DataFrame:
     """Add transaction_date, the UTC date of the event time (null when that is null)."""
     return lines.withColumn("transaction_date", utc_date(F.col("transaction_timestamp")))

@@ -60,17 +60,20 @@ def rejection_reason(value: Column) -> Column:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Records that yield no line, with the reason and the raw text, repeats kept."""
-    return (
-        records.select(
-            "topic",
-            "partition",
-            "offset",
-            F.col("timestamp").alias("kafka_timestamp"),
-            F.col("value").cast("string").alias("value"),
-            rejection_reason(F.col("value")).alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
+    """Records that yield no line, with the reason and the raw text, repeats kept.
+
+    The reason is emitted through a one-element generator that is empty for
+    records with lines, so each payload is classified once; a filter on the
+    computed reason would be pushed below it and classify every payload twice.
+    """
+    reason = rejection_reason(F.col("value"))
+    return records.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("kafka_timestamp"),
+        F.col("value").cast("string").alias("value"),
+        F.explode(F.array_compact(F.array(reason))).alias("reason"),
     )
 
 
@@ -191,10 +194,13 @@ def cross_day_arrivals(lines: DataFrame, record_time: str = "kafka_timestamp") -
         utc_date(F.col(record_time)).alias("kafka_date"),
         utc_date(F.col("transaction_timestamp")).alias("transaction_date"),
     )
+    # Counted per date pair and filtered afterwards: a filter on the dates
+    # themselves would be pushed below the JSON parse and parse it twice.
+    moved = F.col("transaction_date").isNull() | (F.col("transaction_date") != F.col("kafka_date"))
     return (
-        dated.where(F.col("transaction_date").isNull() | (F.col("transaction_date") != F.col("kafka_date")))
-        .groupBy("kafka_date", "transaction_date")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        dated.groupBy("kafka_date", "transaction_date")
+        .agg(F.count_if(moved).alias("lines"))
+        .where(F.col("lines") > 0)
     )
 
 

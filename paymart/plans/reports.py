@@ -24,10 +24,11 @@ from paymart.operators.messages import (
     explode_basket as explode_purchases,
     line_items,
     parse_messages as parse_message_fields,
+    timed_line_items,
 )
 from paymart.operators.messages import decode_envelope as decode_records
 from paymart.functions.timefns import parse_event_time as read_event_time
-from paymart.plans.tables import all_records, lookups, pattern_lines, payment_lines, records, table
+from paymart.plans.tables import all_records, lookups, payment_lines, records, table, timed_pattern_lines
 from paymart.schemas import BANK_COLUMNS, ORGANIZATION_COLUMNS
 from paymart.session import configure
 
@@ -79,7 +80,7 @@ def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each timed line with its one-minute window [start, end)."""
-    lines = assign_minute_window(line_items(all_records(spark, tables_dir)))
+    lines = assign_minute_window(timed_line_items(all_records(spark, tables_dir)))
     return lines.select("transaction_id", "position", "transaction_timestamp", "window_start", "window_end")
 
 
@@ -171,7 +172,7 @@ def top_products_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming mart's per-minute grouping on the bounded table, every window."""
-    return marts.flatten_window(marts.card_activity_by_minute(pattern_lines(spark, tables_dir)))
+    return marts.flatten_window(marts.card_activity_by_minute(timed_pattern_lines(spark, tables_dir)))
 
 
 # Quality ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paymart.operators.marts import card_activity_by_minute, flatten_window
 from paymart.operators.quality import window_reconciliation
 from paymart.plans import jobs
-from paymart.plans.tables import broker, lookups, pattern_lines, table
+from paymart.plans.tables import broker, lookups, table, timed_pattern_lines
 from paymart.schemas import LOOKUP_TABLES, PAYMENT_TOPIC_PATTERN, PAYMENT_TOPICS
 from paymart.session import configure, work_dir
 from paymart.sources.broker import stream_records
@@ -227,7 +227,7 @@ def stream_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     """Closed windows of the streaming mart against the same windows computed in batch."""
     configure(spark)
     emitted = flatten_window(run_card_activity(spark, tables_dir))
-    batch = flatten_window(card_activity_by_minute(pattern_lines(spark, tables_dir))).checkpoint()
+    batch = flatten_window(card_activity_by_minute(timed_pattern_lines(spark, tables_dir))).checkpoint()
     latest = batch.agg(F.max("last_transaction")).first()[0]
     if latest is None:
         return window_reconciliation(emitted, batch, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).limit(0)

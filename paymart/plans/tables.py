@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators.messages import line_items
+from paymart.operators.messages import line_items, timed_line_items
 from paymart.schemas import PAYMENT_TOPIC_PATTERN, PAYMENT_TOPICS
 from paymart.session import configure
 from paymart.sources.broker import BrokerSource, read_records
@@ -63,5 +63,10 @@ def pattern_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_items(records(spark, tables_dir, pattern=PAYMENT_TOPIC_PATTERN))
 
 
+def timed_pattern_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timed line items of every topic matching the payment pattern, for event-time windows."""
+    return timed_line_items(records(spark, tables_dir, pattern=PAYMENT_TOPIC_PATTERN))
+
+
 def lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: table(spark, tables_dir, name) for name in ("banks", "organizations", "mcc")}

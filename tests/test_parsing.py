@@ -89,3 +89,16 @@ def test_rejection_reasons(spark):
     recs = broker_records(spark, [None, "not json", '[{"orders":[]}]', '{"a":1}', '{"orders":null}', '{"orders":[]}', '{"orders":[{}]}'])
     got = [r.reason for r in rejected_records(recs).orderBy("offset").collect()]
     assert got == ["null_value", "not_object", "not_object", "no_basket", "no_basket", "empty_basket"]
+
+
+def test_timed_lines_are_the_lines_with_an_event_time(spark, odd):
+    from paymart.operators.messages import timed_line_items
+
+    recs = spark.read.parquet(os.path.join(odd, "payment_records.parquet"))
+    timed = timed_line_items(recs)
+    want = line_items(recs).where(F.col("transaction_timestamp").isNotNull())
+    assert timed.schema.names == want.schema.names
+    assert timed.count() == want.count()
+    assert timed.exceptAll(want).count() == 0
+    plan = timed.groupBy(F.window("transaction_timestamp", "1 minute")).count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
