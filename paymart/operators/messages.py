@@ -47,6 +47,17 @@ def message_struct(value: Column) -> Column:
     return F.from_json(value.cast("string"), MESSAGE)
 
 
+def present(value: Column) -> Column:
+    """A generator yielding `value` once when it is not null and nothing otherwise.
+
+    Selecting it keeps only the rows where an expensive derived value (such
+    as a field of the parsed payload) exists, computing it once.  A filter on
+    the derived column would instead be pushed below its computation and
+    evaluate it twice.
+    """
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def parse_messages(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """The ten typed message fields of each record, next to the `keep` columns."""
     return df.select(*keep, message_struct(F.col(value)).alias("_m")).select(

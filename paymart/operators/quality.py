@@ -13,7 +13,7 @@ from paymart.functions.money import PRICE, money_total, to_money
 from paymart.functions.text import mask_card
 from paymart.functions.timefns import utc_date
 from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast, salted_join
-from paymart.operators.messages import message_struct
+from paymart.operators.messages import message_struct, present
 from paymart.schemas import LINE_ITEM_COLUMNS
 
 
@@ -62,9 +62,8 @@ def rejection_reason(value: Column) -> Column:
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that yield no line, with the reason and the raw text, repeats kept.
 
-    The reason is emitted through a one-element generator that is empty for
-    records with lines, so each payload is classified once; a filter on the
-    computed reason would be pushed below it and classify every payload twice.
+    The reason is emitted through `present`, so each payload is classified
+    once.
     """
     reason = rejection_reason(F.col("value"))
     return records.select(
@@ -73,7 +72,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("value").cast("string").alias("value"),
-        F.explode(F.array_compact(F.array(reason))).alias("reason"),
+        present(reason).alias("reason"),
     )
 
 
@@ -89,8 +88,8 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         "value",
-        message_struct(F.col("value")).getField("transaction").alias("transaction_id"),
-    ).where(F.col("transaction_id").isNotNull())
+        present(message_struct(F.col("value")).getField("transaction")).alias("transaction_id"),
+    )
     per_position = parsed.groupBy("transaction_id", "topic", "partition", "offset").agg(
         F.min("value").alias("_vmin"), F.max("value").alias("_vmax"), F.min("timestamp").alias("_ts")
     )

@@ -117,3 +117,64 @@ SELECT time_bucket(INTERVAL 1 MINUTE, timezone('UTC', transaction_timestamp)) AS
        first(price ORDER BY transaction_timestamp DESC, price IS NULL, price DESC) AS last_transaction_amount
 FROM line_items WHERE transaction_timestamp IS NOT NULL GROUP BY ALL
 """
+
+MCC_MISMATCHES_SQL = """
+SELECT organization_id, mcc AS message_mcc, organization_mcc AS registered_mcc, count(*) AS lines
+FROM enriched
+WHERE mcc IS NOT NULL AND organization_mcc IS NOT NULL AND mcc <> organization_mcc
+GROUP BY ALL
+"""
+
+CLOSED_MERCHANT_PAYMENTS_SQL = f"""
+SELECT organization_id, organization_date_close, count(*) AS lines, CAST({_TOTAL_CENTS} AS DOUBLE) AS total_amount
+FROM enriched
+WHERE organization_date_close IS NOT NULL AND transaction_date IS NOT NULL
+  AND transaction_date > organization_date_close
+GROUP BY ALL
+"""
+
+MASKED_CARD_COLLISIONS_SQL = f"""
+SELECT bank_name, payment_system AS pay_system, {_MASK} AS masked_card,
+       count(DISTINCT card_number) AS cards, count(*) AS lines
+FROM enriched GROUP BY ALL HAVING count(DISTINCT card_number) >= 2
+"""
+
+DIMENSION_JOIN_MISSES_SQL = f"""
+WITH d AS ({DEDUP_LINE_ITEMS_SQL})
+SELECT 'banks' AS lookup, bank_name AS key_value, count(*) AS lines FROM d
+WHERE bank_name IS NULL OR bank_name NOT IN (SELECT name FROM banks WHERE name IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'organizations', organization_id, count(*) FROM d
+WHERE organization_id IS NULL OR organization_id NOT IN (SELECT id FROM organizations) GROUP BY ALL
+UNION ALL
+SELECT 'mcc', CAST(mcc AS VARCHAR), count(*) FROM d
+WHERE mcc IS NULL OR mcc NOT IN (SELECT mcc FROM mcc) GROUP BY ALL
+"""
+
+TOP_PRODUCTS_PER_CITY_SQL = f"""
+WITH t AS ({TOP_PRODUCTS_SQL})
+SELECT city, CAST(product_rank AS INTEGER) AS product_rank, position, transaction_count, total_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY total_amount DESC NULLS LAST,
+         transaction_count DESC, position ASC NULLS LAST) AS product_rank
+  FROM t) WHERE product_rank <= 10
+"""
+
+LINE_QUALITY_PROFILE_SQL = """
+SELECT column_name, (SELECT count(*) FROM line_items) AS lines, null_lines FROM (
+  SELECT * FROM (SELECT
+    count(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id,
+    count(*) FILTER (WHERE transaction_timestamp IS NULL) AS transaction_timestamp,
+    count(*) FILTER (WHERE card_number IS NULL) AS card_number,
+    count(*) FILTER (WHERE bank_name IS NULL) AS bank_name,
+    count(*) FILTER (WHERE payment_system IS NULL) AS payment_system,
+    count(*) FILTER (WHERE organization_id IS NULL) AS organization_id,
+    count(*) FILTER (WHERE organization_name IS NULL) AS organization_name,
+    count(*) FILTER (WHERE mcc IS NULL) AS mcc,
+    count(*) FILTER (WHERE address IS NULL) AS address,
+    count(*) FILTER (WHERE position IS NULL) AS position,
+    count(*) FILTER (WHERE price IS NULL) AS price,
+    count(*) FILTER (WHERE category IS NULL) AS category,
+    count(*) FILTER (WHERE barcode IS NULL) AS barcode,
+    count(*) FILTER (WHERE type IS NULL) AS type
+  FROM line_items) UNPIVOT (null_lines FOR column_name IN (COLUMNS(*))))
+"""

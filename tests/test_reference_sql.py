@@ -40,6 +40,7 @@ def views(request, spark, data_root):
     for name in ("banks", "organizations", "mcc"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
     con.execute(f"CREATE TABLE enriched AS {ref.ENRICH_TRANSACTIONS_SQL}")
+    con.execute(f"CREATE TABLE source AS SELECT '{tables}' AS tables")
     dims = lookups(spark, tables)
     lines = spark.read.parquet(f"{root}/line_items")
     enriched = enrich_transactions(lines, dims["banks"], dims["organizations"], dims["mcc"]).cache()
@@ -78,3 +79,39 @@ def test_card_activity_by_minute(views):
     sql = ref.CARD_ACTIVITY_BY_MINUTE_SQL.replace("FROM line_items", "FROM line_items_all")
     got = marts.flatten_window(marts.card_activity_by_minute(timed_lines)).collect()
     assert _bag(got) == _bag(con.execute(sql).fetchall())
+
+
+@pytest.mark.parametrize(
+    "build, sql",
+    [
+        ("mcc_mismatches", ref.MCC_MISMATCHES_SQL),
+        ("closed_merchant_payments", ref.CLOSED_MERCHANT_PAYMENTS_SQL),
+        ("masked_card_collisions", ref.MASKED_CARD_COLLISIONS_SQL),
+    ],
+)
+def test_quality_reports(views, build, sql):
+    from paymart.operators import quality
+
+    con, _, enriched, _, _ = views
+    assert _bag(getattr(quality, build)(enriched).collect()) == _bag(con.execute(sql).fetchall())
+
+
+def test_dimension_join_misses(views):
+    from paymart.operators import quality
+
+    con, lines, _, _, root = views
+    tables = con.execute("SELECT tables FROM source").fetchone()[0]
+    spark = lines.sparkSession
+    banks, orgs, mcc = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("banks", "organizations", "mcc"))
+    got = quality.dimension_join_misses(dedup_line_items(lines), banks, orgs, mcc)
+    assert _bag(got.collect()) == _bag(con.execute(ref.DIMENSION_JOIN_MISSES_SQL).fetchall())
+
+
+def test_top_products_per_city_and_profile(views):
+    from paymart.operators import quality
+
+    con, lines, enriched, _, _ = views
+    assert _bag(marts.top_products_per_city(marts.top_products(enriched)).collect()) == _bag(
+        con.execute(ref.TOP_PRODUCTS_PER_CITY_SQL).fetchall()
+    )
+    assert _bag(quality.line_quality_profile(lines).collect()) == _bag(con.execute(ref.LINE_QUALITY_PROFILE_SQL).fetchall())
