@@ -112,11 +112,15 @@ def line_items(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) ->
 
     Codes outside the SMALLINT range and unreadable event times become null;
     text is kept exactly.  The acquirer, terminal id and IMEI are dropped.
-    `keep` carries envelope columns (such as kafka_date) along.
+    `keep` carries envelope columns (such as kafka_date) along.  The event
+    time is read once per message, before the basket is exploded.
     """
     parsed = df.select(*keep, message_struct(F.col(value)).alias("_m"))
-    exploded = basket_elements(parsed, "_m.orders", [*keep, "_m"])
-    return exploded.select(*keep, *_line_columns("_m", "_p"))
+    parsed = parsed.withColumn("_ts", parse_event_time(F.col("_m.transaction_time")))
+    exploded = basket_elements(parsed, "_m.orders", [*keep, "_m", "_ts"])
+    columns = _line_columns("_m", "_p")
+    columns[1] = F.col("_ts").alias("transaction_timestamp")
+    return exploded.select(*keep, *columns)
 
 
 def timed_line_items(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
