@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paymart.functions.money import PRICE, money_total, to_money
 from paymart.functions.text import mask_card
-from paymart.functions.timefns import utc_date
+from paymart.functions.timefns import parse_event_time, utc_date
 from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast, salted_join
 from paymart.operators.messages import message_struct, present
 from paymart.schemas import LINE_ITEM_COLUMNS
@@ -292,3 +292,75 @@ def window_reconciliation(emitted: DataFrame, batch: DataFrame, closed_until) ->
         .where((F.col("stream_lines") + F.col("batch_lines")) > 0)
         .select("window_start", F.col("stream_lines").cast("bigint"), F.col("batch_lines").cast("bigint"))
     )
+
+
+# Delay beyond which the streaming mart drops a line as late.
+WATERMARK_SECONDS = 300
+
+
+def arrival_delay_by_topic(records: DataFrame, watermark_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Broker time minus event time of each message, per topic and ingest date.
+
+    Shows how late payments reach the broker, to size the streaming
+    watermark: record counts, how many carry a readable event time, delay
+    quantiles (rank error at most 1/10,000 of the group), the largest delay
+    and how many messages came later than the watermark allows.
+    """
+    event = parse_event_time(message_struct(F.col("value")).getField("transaction_time"))
+    delays = records.select(
+        "topic",
+        utc_date(F.col("timestamp")).alias("kafka_date"),
+        ((F.unix_micros("timestamp") - F.unix_micros(event)) / F.lit(1_000_000.0)).alias("delay"),
+    )
+    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], 10_000)
+    return (
+        delays.groupBy("topic", "kafka_date")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count("delay").alias("timed_records"),
+            q.alias("_q"),
+            F.max("delay").alias("max_delay_seconds"),
+            F.count_if(F.col("delay") > watermark_seconds).alias("beyond_watermark"),
+        )
+        .select(
+            "topic",
+            "kafka_date",
+            "records",
+            "timed_records",
+            F.col("_q")[0].alias("p50_delay_seconds"),
+            F.col("_q")[1].alias("p90_delay_seconds"),
+            F.col("_q")[2].alias("p99_delay_seconds"),
+            "max_delay_seconds",
+            "beyond_watermark",
+        )
+    )
+
+
+def normalized_name(name: Column) -> Column:
+    """Bank name compared loosely: trimmed, inner white space collapsed, lower case."""
+    return F.lower(F.regexp_replace(F.trim(name), r"\s+", " "))
+
+
+def bank_name_variants(lines: DataFrame, banks: DataFrame) -> DataFrame:
+    """Issuer names in messages that find no bank exactly, with the bank they match loosely.
+
+    One row per such name: the lines carrying it and canonical_name, the
+    bank name it equals after trimming, collapsing white space and lower
+    casing (the first by code point when several do), or null when none
+    does.  Null names are left out: they cannot be repaired.
+    """
+    names = lines.where(F.col("bank_name").isNotNull()).groupBy("bank_name").agg(F.count(F.lit(1)).alias("lines"))
+    exact = banks.select(F.col("name").alias("bank_name")).where(F.col("bank_name").isNotNull()).distinct()
+    loose = (
+        banks.where(F.col("name").isNotNull())
+        .groupBy(normalized_name(F.col("name")).alias("_key"))
+        .agg(F.min("name").alias("canonical_name"))
+    )
+    if fits_broadcast(banks):
+        exact, loose = F.broadcast(exact), F.broadcast(loose)
+    unmatched = names.join(exact, "bank_name", "left_anti")
+    return (
+        unmatched.withColumn("_key", normalized_name(F.col("bank_name")))
+        .join(loose, "_key", "left")
+        .select("bank_name", "canonical_name", "lines")
+    )

@@ -227,6 +227,16 @@ def marts_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.marts_reconciliation(facts, built)
 
 
+def arrival_delay_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late messages of each payment topic reach the broker, per ingest date."""
+    return quality.arrival_delay_by_topic(records(spark, tables_dir))
+
+
+def bank_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issuer names in payment lines that miss the bank lookup only by case or spacing."""
+    return quality.bank_name_variants(payment_lines(spark, tables_dir), table(spark, tables_dir, "banks"))
+
+
 def approx_distinct_cards_by_merchant_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_cards_by_merchant_day(enriched(spark, tables_dir))
 

@@ -114,3 +114,51 @@ def test_marts_reconcile(enriched):
         assert r.line_count == r.enriched_lines == lines
         assert r.group_count == mart.count()
         assert r.amount_gap <= 0.005 * r.group_count + 1e-9
+
+
+def test_arrival_delay(spark, tables):
+    from reference_parse import event_time
+
+    recs = spark.read.parquet(f"{tables}/payment_records.parquet").where(F.col("topic").isin(*PAYMENT_TOPICS)).collect()
+    groups = collections.defaultdict(list)
+    for r in recs:
+        try:
+            obj = json.loads(bytes(r.value).decode("utf-8")) if r.value is not None else None
+        except (ValueError, UnicodeDecodeError):
+            obj = None
+        t = event_time(obj.get("transaction_time")) if isinstance(obj, dict) else None
+        ts = _utc(r.timestamp)
+        delay = (ts - t.replace(tzinfo=UTC)).total_seconds() if t is not None else None
+        groups[(r.topic, ts.date())].append(delay)
+    rows = quality.arrival_delay_by_topic(records(spark, tables)).collect()
+    assert len(rows) == len(groups)
+    for r in rows:
+        delays = groups[(r.topic, r.kafka_date)]
+        timed = sorted(d for d in delays if d is not None)
+        assert r.records == len(delays) and r.timed_records == len(timed)
+        if not timed:
+            assert r.max_delay_seconds is None
+            continue
+        assert abs(r.max_delay_seconds - timed[-1]) < 1e-6
+        assert r.beyond_watermark == sum(d > 300 for d in timed)
+        for q, got in ((0.5, r.p50_delay_seconds), (0.9, r.p90_delay_seconds), (0.99, r.p99_delay_seconds)):
+            assert min(abs(d - got) for d in timed) < 1e-6
+            rank = sum(d <= got + 1e-9 for d in timed)
+            assert abs(rank - q * len(timed)) <= max(1, math.ceil(0.001 * len(timed))) + 1
+
+
+def test_bank_name_variants(spark, tables):
+    banks = spark.read.parquet(f"{tables}/banks.parquet")
+    names = [r.name for r in banks.collect() if r.name is not None]
+    loose = {}
+    for n in sorted(names):
+        loose.setdefault(" ".join(n.strip().split()).lower(), n)
+    counts = collections.Counter(r.bank_name for r in payment_lines(spark, tables).select("bank_name").collect())
+    want = {
+        name: (loose.get(" ".join(name.strip().split()).lower()), n)
+        for name, n in counts.items()
+        if name is not None and name not in set(names)
+    }
+    got = {r.bank_name: (r.canonical_name, r.lines) for r in quality.bank_name_variants(payment_lines(spark, tables), banks).collect()}
+    assert got == want
+    assert any(c is not None for c, _ in got.values())
