@@ -12,17 +12,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.functions.timefns import utc_date
 from paymart.operators.marts import card_activity_by_minute, flatten_window
+from paymart.operators.messages import decode_envelope
 from paymart.operators.quality import window_reconciliation
 from paymart.plans import jobs
 from paymart.plans.tables import broker, lookups, table, timed_pattern_lines
 from paymart.schemas import LOOKUP_TABLES, PAYMENT_TOPIC_PATTERN, PAYMENT_TOPICS
 from paymart.session import configure, work_dir
-from paymart.sources.broker import stream_records
+from paymart.sinks.catalog import list_marts, preview_mart
+from paymart.sources.broker import read_records, stream_records
 from paymart.sources.zones import read_enriched, read_landed_day, read_raw_zone
 from paymart.streaming.card_mart import start_card_activity, start_running_totals
 from paymart.streaming.landing import start_landing
-from paymart.operators.messages import decode_envelope
 
 CARD_ACTIVITY_TABLE = "card_activity_streaming"
 
@@ -141,8 +143,6 @@ def job_build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_preview(spark: SparkSession, tables_dir: str, name: str = "turnover", n: int = 10) -> DataFrame:
     """The first rows of a published mart in a total order, after listing the marts."""
-    from paymart.sinks.catalog import list_marts, preview_mart
-
     configure(spark)
     root = work_dir(spark, "preview")
     jobs.build_marts(spark, _enriched_history(spark, tables_dir, root), f"{root}/marts")
@@ -160,9 +160,6 @@ def job_batch_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     root = work_dir(spark, "batch-cycle")
     source = broker(tables_dir)
-    from paymart.sources.broker import read_records
-    from paymart.functions.timefns import utc_date
-
     days = sorted(
         r[0]
         for r in read_records(spark, source, topics=PAYMENT_TOPICS).select(utc_date(F.col("timestamp"))).distinct().collect()

@@ -162,3 +162,18 @@ def test_bank_name_variants(spark, tables):
     got = {r.bank_name: (r.canonical_name, r.lines) for r in quality.bank_name_variants(payment_lines(spark, tables), banks).collect()}
     assert got == want
     assert any(c is not None for c, _ in got.values())
+
+
+def test_repartitioned_input_gives_the_same_marts(spark, tables):
+    dims = lookups(spark, tables)
+    recs = records(spark, tables)
+    base = enrich_transactions(line_items(recs), dims["banks"], dims["organizations"], dims["mcc"])
+    shuffled = enrich_transactions(
+        line_items(recs.repartition(13, "offset").sortWithinPartitions(F.desc("timestamp"))),
+        dims["banks"].repartition(3),
+        dims["organizations"].repartition(5),
+        dims["mcc"].repartition(2),
+    )
+    for build in (marts.turnover, marts.top_products, marts.card_activity, marts.card_running_totals):
+        a, b = build(base), build(shuffled)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
