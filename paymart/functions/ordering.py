@@ -1,38 +1,33 @@
 """Pick one deterministic survivor per key.
 
-A plain dropDuplicates keeps an arbitrary row.  These helpers keep the first
-row in a stated column order (ascending, nulls last) with one aggregate,
-which Spark evaluates partially before the shuffle, so a hot key sends at
-most one row per input partition across the network.
+A plain dropDuplicates keeps an arbitrary row.  `first_by` keeps the first
+row in a stated column order (ascending, nulls last) with row_number() = 1;
+Spark plans this as a group limit applied on each input partition before the
+shuffle and again after it, so a hot key sends at most one row per input
+partition across the network.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _nulls_last_struct(columns: Sequence[str]) -> Column:
-    fields = []
-    for i, name in enumerate(columns):
-        fields.append(F.col(name).isNull().alias(f"n{i}"))
-        fields.append(F.col(name).alias(f"v{i}"))
-    return F.struct(*fields)
-
-
 def first_by(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct key (nulls equal): the first when sorted by `order`.
 
     Every column of `order` sorts ascending with nulls last; strings compare by
-    code point.  Columns outside `key` and `order` are dropped.
+    code point.  Rows equal in the key and in every `order` column are
+    interchangeable.  Columns outside `key` and `order` are dropped.
     """
     key = list(key)
     order = list(order)
-    best = (
-        df.groupBy(*key)
-        .agg(F.min(_nulls_last_struct(order)).alias("_first"))
-        .select(*key, *[F.col(f"_first.v{i}").alias(name) for i, name in enumerate(order)])
+    ranked = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return (
+        df.select(*key, *order)
+        .withColumn("_rank", F.row_number().over(ranked))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
     )
-    return best

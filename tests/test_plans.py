@@ -91,3 +91,17 @@ def test_hot_merchant_lines_are_spread_when_joined_by_shuffle(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert tasks > 1
+
+
+def test_group_limits_run_before_the_shuffle(spark, sf0001):
+    from paymart.operators.enrich import dedup_line_items
+
+    lines = payment_lines(spark, sf0001)
+    dims = lookups(spark, sf0001)
+    enriched = enrich_transactions(lines, dims["banks"], dims["organizations"], dims["mcc"])
+    for df in (dedup_line_items(lines), marts.top_products_per_city(marts.top_products(enriched))):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("WindowGroupLimit") >= 1
+        physical = df._jdf.queryExecution().executedPlan().toString()
+        below_exchange = physical.split("Exchange hashpartitioning")
+        assert len(below_exchange) > 1 and any("WindowGroupLimit" in part for part in below_exchange[1:])
