@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from paymart.functions.money import PRICE, money_total, to_money
 from paymart.functions.text import mask_card
 from paymart.functions.timefns import parse_event_time, utc_date
-from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast, salted_join
+from paymart.functions.ordering import first_by
+from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast, lookup_join, salted_join
 from paymart.operators.messages import message_struct, present
 from paymart.schemas import LINE_ITEM_COLUMNS
 
@@ -364,3 +365,31 @@ def bank_name_variants(lines: DataFrame, banks: DataFrame) -> DataFrame:
         .join(loose, "_key", "left")
         .select("bank_name", "canonical_name", "lines")
     )
+
+
+def card_issuer_mismatches(
+    dedup_lines: DataFrame, cards: DataFrame, banks: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Lines whose issuer name differs from the bank registered for their card.
+
+    A card number is looked up in cards (the row with the smallest id when a
+    number repeats) and its bank_id in banks.  One row per card number,
+    message bank_name and registered_bank where the two names differ (a null
+    on one side only counts as a difference): the deduplicated lines carrying
+    them.  Card numbers without a card row, or whose card has no bank row,
+    are left out.  The card join is size-checked like the enrichment joins,
+    so a fleet card carrying a large share of lines is salted when cards are
+    too many to broadcast.
+    """
+    card_bank = first_by(cards.where(F.col("card_number").isNotNull()), ["card_number"], ["id", "bank_id"])
+    bank_name = first_by(banks, ["id"], ["name"]).select(F.col("id").alias("bank_id"), F.col("name").alias("registered_bank"))
+    if fits_broadcast(banks, max_rows):
+        bank_name = F.broadcast(bank_name)
+    registered = card_bank.join(bank_name, "bank_id").select("card_number", "registered_bank", F.lit(True).alias("_known"))
+    lines = dedup_lines.where(F.col("card_number").isNotNull()).select("card_number", "bank_name")
+    joined = lookup_join(lines, registered, "card_number", max_rows, cards)
+    return (
+        joined.where(F.col("_known").isNotNull() & ~F.col("bank_name").eqNullSafe(F.col("registered_bank")))
+        .groupBy("card_number", "bank_name", "registered_bank")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )

@@ -237,6 +237,13 @@ def bank_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bank_name_variants(payment_lines(spark, tables_dir), table(spark, tables_dir, "banks"))
 
 
+def card_issuer_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated payment lines whose issuer name differs from their card's registered bank."""
+    return quality.card_issuer_mismatches(
+        dedup_lines(spark, tables_dir), table(spark, tables_dir, "cards"), table(spark, tables_dir, "banks")
+    )
+
+
 def approx_distinct_cards_by_merchant_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_cards_by_merchant_day(enriched(spark, tables_dir))
 

@@ -177,3 +177,26 @@ def test_repartitioned_input_gives_the_same_marts(spark, tables):
     for build in (marts.turnover, marts.top_products, marts.card_activity, marts.card_running_totals):
         a, b = build(base), build(shuffled)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("max_rows", [200_000, 0])
+def test_card_issuer_mismatches(spark, tables, max_rows):
+    from paymart.operators.enrich import dedup_line_items
+
+    cards = spark.read.parquet(f"{tables}/cards.parquet")
+    banks = spark.read.parquet(f"{tables}/banks.parquet")
+    bank_of_card = {}
+    for r in sorted(cards.collect(), key=lambda r: r.id):
+        if r.card_number is not None:
+            bank_of_card.setdefault(r.card_number, r.bank_id)
+    names = {r.id: r.name for r in sorted(banks.collect(), key=lambda r: (r.name is None, r.name or ""), reverse=True)}
+    lines = dedup_line_items(payment_lines(spark, tables))
+    want = collections.Counter()
+    for r in lines.select("card_number", "bank_name").collect():
+        if r.card_number is None or r.card_number not in bank_of_card or bank_of_card[r.card_number] not in names:
+            continue
+        registered = names[bank_of_card[r.card_number]]
+        if r.bank_name != registered:
+            want[(r.card_number, r.bank_name, registered)] += 1
+    got = quality.card_issuer_mismatches(lines, cards, banks, max_rows=max_rows)
+    assert {(r.card_number, r.bank_name, r.registered_bank): r.lines for r in got.collect()} == dict(want)
