@@ -54,6 +54,37 @@ SELECT decode(value) AS value FROM payment_records
 WHERE topic IN ('kama_topic', 'oka_topic', 'lena_topic', 'don_topic', 'ural_topic')
 """
 
+# Lookup snapshots and relational reads return the source rows unchanged.
+ORGANIZATIONS_SQL = "SELECT * FROM organizations"
+BANKS_SQL = "SELECT * FROM banks"
+
+SNAPSHOT_COUNTS_SQL = """
+SELECT 'banks' AS table_name, count(*) AS row_count FROM banks
+UNION ALL SELECT 'cards', count(*) FROM cards
+UNION ALL SELECT 'mcc', count(*) FROM mcc
+UNION ALL SELECT 'organizations', count(*) FROM organizations
+UNION ALL SELECT 'peoples', count(*) FROM peoples
+"""
+
+# Landed raw zone: decoded records of the five payment topics with ingest date and hour.
+LANDED_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp" AS kafka_timestamp,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS kafka_date,
+       CAST(hour(timezone('UTC', "timestamp")) AS INTEGER) AS kafka_hour
+FROM payment_records
+WHERE topic IN ('kama_topic', 'oka_topic', 'lena_topic', 'don_topic', 'ural_topic')
+"""
+
+LANDED_DAY_SQL = f"SELECT * FROM ({LANDED_SQL}) WHERE kafka_date = DATE '2026-03-04'"
+
+STREAM_TOPICS_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp" AS kafka_timestamp
+FROM payment_records
+WHERE topic IN ('kama_topic', 'oka_topic', 'lena_topic', 'don_topic', 'ural_topic')
+"""
+
+STREAM_PATTERN_SQL = "SELECT decode(value) AS value FROM payment_records WHERE regexp_full_match(topic, '.*_topic')"
+
 ORACLE_SQL = {
     "conform_banks": CONFORM_BANKS_SQL,
     "conform_organizations": CONFORM_ORGANIZATIONS_SQL,
@@ -63,4 +94,15 @@ ORACLE_SQL = {
     "ingest_partition_columns": INGEST_PARTITION_COLUMNS_SQL,
     "landing_hourly_counts": LANDING_HOURLY_COUNTS_SQL,
     "kafka_batch_scan": KAFKA_BATCH_SCAN_SQL,
+    "dimension_scan": ORGANIZATIONS_SQL,
+    "jdbc_table_scan": ORGANIZATIONS_SQL,
+    "dimension_snapshot_sink": BANKS_SQL,
+    "job_snapshot_dimensions": SNAPSHOT_COUNTS_SQL,
+    "job_land_stream": LANDED_SQL,
+    "job_land_stream_restart": LANDED_SQL,
+    "raw_zone_scan": LANDED_SQL,
+    "raw_landing_sink": LANDED_SQL,
+    "ingest_day_filter": LANDED_DAY_SQL,
+    "kafka_stream_topics": STREAM_TOPICS_SQL,
+    "kafka_stream_pattern": STREAM_PATTERN_SQL,
 }
