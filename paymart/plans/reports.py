@@ -101,16 +101,19 @@ def extract_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bank lookup with bank_-prefixed column names, rows and values unchanged."""
     configure(spark)
     return conform_bank_columns(table(spark, tables_dir, "banks"))
 
 
 def conform_organizations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merchant lookup under its enriched column names, rows and values unchanged."""
     configure(spark)
     return conform_organization_columns(table(spark, tables_dir, "organizations"))
 
 
 def conform_mcc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category lookup with type_organization renamed mcc_description."""
     configure(spark)
     return conform_mcc_columns(table(spark, tables_dir, "mcc"))
 
@@ -151,22 +154,27 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly turnover by issuing bank and the line's category code, sorted by hour then bank."""
     return marts.turnover(enriched(spark, tables_dir))
 
 
 def mart_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line count and total per city and product, every group, largest total first."""
     return marts.top_products(enriched(spark, tables_dir))
 
 
 def mart_card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line count, total and first/last time per masked card, bank and payment system."""
     return marts.card_activity(enriched(spark, tables_dir))
 
 
 def card_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per full card number, bank and payment system: lines, total, largest price, first and last time."""
     return marts.card_running_totals(enriched(spark, tables_dir))
 
 
 def top_products_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the largest total in each city, ranked without gaps."""
     return marts.top_products_per_city(marts.top_products(enriched(spark, tables_dir)))
 
 
@@ -179,36 +187,44 @@ def stream_card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each line-item column, how many payment lines are null there after parsing."""
     return quality.line_quality_profile(payment_lines(spark, tables_dir))
 
 
 def landing_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and null payloads per payment topic, ingest date and hour."""
     return quality.landing_hourly_counts(add_ingest_partitions(decode_records(records(spark, tables_dir))))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions delivered at two or more broker positions, with whether the payloads are identical."""
     return quality.duplicate_deliveries(records(spark, tables_dir))
 
 
 def dimension_join_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deduplicated lines per lookup and key value that finds no bank, merchant or category row."""
     dims = lookups(spark, tables_dir)
     return quality.dimension_join_misses(dedup_lines(spark, tables_dir), dims["banks"], dims["organizations"], dims["mcc"])
 
 
 def mcc_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants whose lines carry a category code other than the registered one."""
     return quality.mcc_mismatches(enriched(spark, tables_dir))
 
 
 def closed_merchant_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dated after their merchant's closing date, per merchant."""
     return quality.closed_merchant_payments(enriched(spark, tables_dir))
 
 
 def cross_day_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment lines whose ingest date differs from their event date, per date pair."""
     lines = line_items(records(spark, tables_dir), keep=("timestamp",))
     return quality.cross_day_arrivals(lines, record_time="timestamp")
 
 
 def masked_card_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Card-activity groups that merge several real card numbers under one mask."""
     return quality.masked_card_collisions(enriched(spark, tables_dir))
 
 
@@ -245,8 +261,10 @@ def card_issuer_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_cards_by_merchant_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and an HLL estimate of distinct cards per merchant and event day."""
     return approx.approx_distinct_cards_by_merchant_day(enriched(spark, tables_dir))
 
 
 def approx_price_quantiles_by_mcc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced lines and approximate median and 90th-percentile price per category code."""
     return approx.approx_price_quantiles_by_mcc(enriched(spark, tables_dir))

@@ -62,6 +62,7 @@ def raw_landing_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_zone_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed raw zone read back, ingest date and hour recovered from the folder names."""
     configure(spark)
     return read_raw_zone(spark, land(spark, tables_dir, work_dir(spark, "landing")))
 
@@ -192,6 +193,7 @@ def job_streaming_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_mart_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card_activity_streaming table over the mart's sink folder, read after a refresh."""
     configure(spark)
     return flatten_window(run_card_activity(spark, tables_dir))
 
