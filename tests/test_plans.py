@@ -1,7 +1,6 @@
 """Physical plans: pushdown, pruning, join strategy and no Python in the hot path."""
 
 import datetime as dt
-import os
 
 from paymart.operators import marts
 from paymart.operators.enrich import enrich_transactions
