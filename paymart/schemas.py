@@ -136,3 +136,20 @@ ENRICHED_COLUMNS = (
 ENRICHED_KEY = ("transaction_id", "position", "transaction_date")
 
 LOOKUP_TABLES = ("banks", "cards", "mcc", "organizations", "peoples")
+
+_STRING = T.StringType()
+_TYPES = {
+    "transaction_timestamp": T.TimestampType(),
+    "mcc": T.ShortType(),
+    "price": T.DoubleType(),
+    "organization_mcc": T.ShortType(),
+    "organization_date_open": T.DateType(),
+    "organization_date_close": T.DateType(),
+    "bank_id": T.LongType(),
+    "bank_date_open": T.DateType(),
+    "transaction_date": T.DateType(),
+}
+
+# The stored enriched table, read with this schema so that an empty table
+# reads as empty rather than failing schema inference.
+ENRICHED = T.StructType([T.StructField(c, _TYPES.get(c, _STRING)) for c in ENRICHED_COLUMNS])

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.schemas import ENRICHED_COLUMNS, LANDED
+from paymart.schemas import ENRICHED, ENRICHED_COLUMNS, LANDED
 
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
@@ -30,6 +30,9 @@ def read_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    """The whole enriched history, every event date, the null date included."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.withColumn("transaction_date", F.col("transaction_date").cast("date")).select(*ENRICHED_COLUMNS)
+    """The whole enriched history, every event date, the null date included.
+
+    transaction_date comes from the folder names; a table without data files
+    reads as empty.
+    """
+    return spark.read.schema(ENRICHED).option("basePath", path).parquet(path).select(*ENRICHED_COLUMNS)
