@@ -126,19 +126,25 @@ def train_language_model(documents: DataFrame, language_column: str = "lang", id
     return LanguageModel(languages, final, bias, float(min(np.geomspace(0.3, 20, 120), key=loss)))
 
 
+def _judge(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the likeliest language of each text (one past the last: none), and its probability."""
+    grams, offsets, letters = _ngrams(data, offsets)
+    size = np.maximum(np.diff(offsets), 1) * len(grams)
+    best, score = np.full(len(letters), len(model.languages)), np.zeros(len(letters))
+    if model.languages:
+        sums = [sum(sums_by_text(model.weights[:, k][g], offsets) for g in grams) / size for k in range(len(model.languages))]
+        chances = _softmax((np.stack(sums, -1) + model.bias) / model.temperature)
+        known = letters > 0
+        best[known], score[known] = chances.argmax(-1)[known], chances.max(-1)[known]
+    return best, score
+
+
 def _predictor(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             for first, end, data, offsets in text_pieces(batch.column(1)):
-                grams, offsets, letters = _ngrams(data, offsets)
-                size = np.maximum(np.diff(offsets), 1) * len(grams)
-                best, score = np.full(end - first, len(model.languages)), np.zeros(end - first)
-                if model.languages:
-                    sums = [sum(sums_by_text(model.weights[:, k][g], offsets) for g in grams) / size for k in range(len(model.languages))]
-                    chances = _softmax((np.stack(sums, -1) + model.bias) / model.temperature)
-                    known = letters > 0
-                    best[known], score[known] = chances.argmax(-1)[known], chances.max(-1)[known]
+                best, score = _judge(model, data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
     return run
@@ -153,3 +159,19 @@ def predict_language(documents: DataFrame, model: LanguageModel, id_column: str
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     schema = T.StructType([rows.schema["doc_id"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return rows.mapInArrow(_predictor(model), schema)
+
+
+def keep_known_languages(documents: DataFrame, model: LanguageModel, least_score: float = 0.4, text_column: str = "text") -> DataFrame:
+    """The documents, all columns, whose language the model recognises with at least that probability.
+
+    Null texts and texts without a letter are dropped.
+    """
+    column = documents.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_pieces(batch.column(column)):
+                best, score = _judge(model, data, offsets)
+                yield batch.slice(first, end - first).filter(pa.array((best < len(model.languages)) & (score >= least_score)))
+
+    return documents.mapInArrow(run, documents.schema)
