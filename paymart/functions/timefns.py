@@ -17,7 +17,7 @@ _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 EVENT_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2})(:\d{2}(?:\.\d{1,6})?)?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 

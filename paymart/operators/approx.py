@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimate.  A 10% error
-# bound is then five standard deviations away.
-DISTINCT_RSD = 0.02
+# Size of the HyperLogLog sketch as a power of two.  Its relative standard
+# error is 1.04 / sqrt(2 ** 12), so a 10% bound is six of them away.  A sketch
+# of a few cards takes a few bytes and grows with their number.
+DISTINCT_LOG_SIZE = 12
 
 # Rank accuracy of the quantile sketch: the relative rank error is 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_cards_by_merchant_day(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_cards_by_merchant_day(enriched: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Lines and an estimate of distinct non-null card numbers per merchant and event day."""
     return enriched.groupBy("organization_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("card_number", rsd).alias("distinct_cards"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("card_number", log_size)), F.lit(0)).alias("distinct_cards"),
     )
 
 

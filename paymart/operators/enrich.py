@@ -17,14 +17,6 @@ from paymart.operators.lookups import banks_by_name, mcc_by_code, organizations_
 from paymart.operators.messages import add_event_date
 from paymart.schemas import ENRICHED_COLUMNS, LINE_ITEM_COLUMNS, LINE_KEY, LINE_SURVIVOR_ORDER
 
-# A reduced lookup is broadcast when it has at most this many rows.  Larger
-# lookups are joined by shuffle, with the lines of hot keys (one merchant can
-# hold a large share of all lines) salted over several tasks.
-BROADCAST_MAX_ROWS = 200_000
-
-# Number of tasks a hot key's lines are spread over when joined by shuffle.
-SALTS = 32
-
 
 def dedup_line_items(lines: DataFrame) -> DataFrame:
     """One line per (transaction_id, position), nulls equal.
@@ -36,76 +28,28 @@ def dedup_line_items(lines: DataFrame) -> DataFrame:
     return first_by(lines, LINE_KEY, LINE_SURVIVOR_ORDER).select(*LINE_ITEM_COLUMNS)
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `lookup` has at most `max_rows` rows (counts no further than that)."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Left join on one key.
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    bound: DataFrame | None = None,
-) -> DataFrame:
-    """Left join on one key, broadcasting the lookup only when its size is proven small.
-
-    `bound` is a frame with at least as many rows as `lookup` (such as the
-    table a reduced lookup came from) that is cheaper to count.
+    Spark broadcasts a small lookup by itself; for a large one its adaptive
+    execution splits the partitions of hot keys, null keys included.
     """
-    lookup = lookup.withColumn(on, F.col(on).cast(facts.schema[on].dataType))
-    if fits_broadcast(lookup if bound is None else bound, max_rows):
-        return facts.join(F.broadcast(lookup), on=on, how="left")
-    return salted_join(facts, lookup, on)
-
+    return facts.join(lookup.withColumn(on, F.col(on).cast(facts.schema[on].dataType)), on=on, how="left")
 
-def hot_keys(facts: DataFrame, on: str) -> list:
-    """Keys holding more lines than an average shuffle partition.
 
-    There can be at most as many such keys as shuffle partitions, so the list
-    is small whatever the data size.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(1, total // partitions)
-    return [r[0] for r in counts.where(F.col("_n") > limit).select(on).limit(partitions).collect()]
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, on: str, salts: int = SALTS) -> DataFrame:
-    """Left join by shuffle that spreads the lines of hot keys over `salts` tasks.
-
-    The facts are checkpointed once so that finding hot keys does not
-    recompute them.  A hot key's lines get a salt from a hash of the whole
-    row, which is the same on every retry of a task; its lookup row is
-    copied once per salt.  Other keys keep salt 0 and join as usual.
-    """
-    facts = facts.checkpoint()
-    hot = hot_keys(facts, on)
-    if not hot:
-        return facts.join(lookup, on=on, how="left")
-    is_hot = F.col(on).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = facts.withColumn("_salt", F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    salted_lookup = lookup.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    )
-    return salted_facts.join(salted_lookup, on=[on, "_salt"], how="left").drop("_salt")
-
-
-def join_organizations(lines: DataFrame, organizations: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_organizations(lines: DataFrame, organizations: DataFrame) -> DataFrame:
     """Merchant attributes by exact merchant id; opening and closing dates play no part."""
-    return lookup_join(lines, organizations_by_id(organizations), "organization_id", max_rows, organizations)
+    return lookup_join(lines, organizations_by_id(organizations), "organization_id")
 
 
-def join_mcc(lines: DataFrame, mcc: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_mcc(lines: DataFrame, mcc: DataFrame) -> DataFrame:
     """Category description by the line's own category code."""
-    return lookup_join(lines, mcc_by_code(mcc), "mcc", max_rows, mcc)
+    return lookup_join(lines, mcc_by_code(mcc), "mcc")
 
 
-def join_banks(lines: DataFrame, banks: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_banks(lines: DataFrame, banks: DataFrame) -> DataFrame:
     """Issuing-bank attributes by exact bank name (case and spaces matter)."""
-    return lookup_join(lines, banks_by_name(banks), "bank_name", max_rows, banks)
+    return lookup_join(lines, banks_by_name(banks), "bank_name")
 
 
 def enrich_lines(
@@ -113,12 +57,11 @@ def enrich_lines(
     banks: DataFrame,
     organizations: DataFrame,
     mcc: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach merchant, category and bank attributes and the event date to deduplicated lines."""
-    joined = join_organizations(dedup_lines, organizations, max_rows)
-    joined = join_mcc(joined, mcc, max_rows)
-    joined = join_banks(joined, banks, max_rows)
+    joined = join_organizations(dedup_lines, organizations)
+    joined = join_mcc(joined, mcc)
+    joined = join_banks(joined, banks)
     return add_event_date(joined).select(*ENRICHED_COLUMNS)
 
 
@@ -127,11 +70,10 @@ def enrich_transactions(
     banks: DataFrame,
     organizations: DataFrame,
     mcc: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Star enrichment of raw line items: deduplicate, then join the three lookups.
 
     The row count equals the deduplicated line count.  cards and peoples play
     no part: no column of a message refers to them.
     """
-    return enrich_lines(dedup_line_items(lines), banks, organizations, mcc, max_rows)
+    return enrich_lines(dedup_line_items(lines), banks, organizations, mcc)

@@ -87,20 +87,24 @@ def turnover(enriched: DataFrame) -> DataFrame:
     ).orderBy(F.col("hour").asc_nulls_first(), F.col("bank_name").asc_nulls_first())
 
 
-def top_products(enriched: DataFrame, pattern: str = CITY_PATTERN) -> DataFrame:
-    """Line count and total per city of the line's address and product, every group.
+def product_totals(lines: DataFrame, pattern: str = CITY_PATTERN) -> DataFrame:
+    """Line count and total per city of the line's address and product, every group, unsorted.
 
     A missing city marker gives the city '' and a null address a null city;
-    they are different groups.  Sorted by total, largest first, nulls last.
+    they are different groups.
     """
     return (
-        enriched.groupBy(extract_city(F.col("address"), pattern).alias("city"), "position")
+        lines.groupBy(extract_city(F.col("address"), pattern).alias("city"), "position")
         .agg(F.count(F.lit(1)).alias("transaction_count"), money_total(F.col("price")).alias("_total"))
         .select("city", "position", "transaction_count", to_money(F.col("_total")).alias("total_amount"))
-        .orderBy(F.col("total_amount").desc_nulls_last())
     )
 
 
+def top_products(lines: DataFrame, pattern: str = CITY_PATTERN) -> DataFrame:
+    """`product_totals` sorted by total, largest first, nulls last."""
+    return product_totals(lines, pattern).orderBy(F.col("total_amount").desc_nulls_last())
+
+
 def card_activity(enriched: DataFrame) -> DataFrame:
     """Line count, total, first and last payment time per masked card, bank and payment system.
 

@@ -6,13 +6,14 @@ bounded table and on a stream.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from paymart.functions.timefns import parse_event_time, utc_date, utc_hour
-from paymart.schemas import LINE_ITEM_COLUMNS, MESSAGE, MESSAGE_FIELDS
+from paymart.schemas import MESSAGE, MESSAGE_FIELDS
 
 
 def decode_envelope(records: DataFrame) -> DataFrame:
@@ -37,14 +38,26 @@ def filter_ingest_day(landed: DataFrame, run_date) -> DataFrame:
     return landed.where(F.col("kafka_date") == F.lit(run_date))
 
 
+#: JSON as the standard has it: double quotes only, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` applied to a value that may be costly and is needed several times."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+
+
 def message_struct(value: Column) -> Column:
     """The payment message parsed against the declared ten-field layout.
 
-    Field names match case-sensitively, unknown fields are ignored, a value
-    whose JSON type does not fit its field is null, and a payload that is not
-    one JSON object gives all-null fields.
+    Field names match case-sensitively, unknown fields are ignored, and a value
+    whose JSON type does not fit its field is null.  A payload that is not
+    exactly one JSON object gives null: the text is read as a list's only
+    content, so that anything after the object shows up as a second element or
+    an error.
     """
-    return F.from_json(value.cast("string"), MESSAGE)
+    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), ArrayType(MESSAGE), STRICT_JSON)
+    return computed_once(listed, lambda found: F.when(F.size(found) == 1, found[0]))
 
 
 def present(value: Column) -> Column:
@@ -157,7 +170,3 @@ def assign_minute_window(lines: DataFrame, ts: str = "transaction_timestamp") ->
         .withColumns({"window_start": F.col("_w.start"), "window_end": F.col("_w.end")})
         .drop("_w")
     )
-
-
-def select_line_items(df: DataFrame) -> DataFrame:
-    return df.select(*LINE_ITEM_COLUMNS)

@@ -13,8 +13,8 @@ from paymart.functions.money import PRICE, money_total, to_money
 from paymart.functions.text import mask_card
 from paymart.functions.timefns import parse_event_time, utc_date
 from paymart.functions.ordering import first_by
-from paymart.operators.enrich import BROADCAST_MAX_ROWS, fits_broadcast, lookup_join, salted_join
-from paymart.operators.messages import message_struct, present
+from paymart.operators.enrich import lookup_join
+from paymart.operators.messages import computed_once, message_struct, present
 from paymart.schemas import LINE_ITEM_COLUMNS
 
 
@@ -48,16 +48,15 @@ def rejection_reason(value: Column) -> Column:
 
     null_value: no payload; not_object: the text is not one complete JSON
     object; no_basket: orders is missing, null or not a list of objects;
-    empty_basket: orders is an empty list.
+    empty_basket: orders is an empty list.  The payload is parsed once.
     """
-    text = value.cast("string")
-    orders = message_struct(text).getField("orders")
-    return (
+    reason = lambda m: (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
-        .when(orders.isNull(), F.lit("no_basket"))
-        .when(F.size(orders) == 0, F.lit("empty_basket"))
+        .when(m.isNull(), F.lit("not_object"))
+        .when(m["orders"].isNull(), F.lit("no_basket"))
+        .when(F.size(m["orders"]) == 0, F.lit("empty_basket"))
     )
+    return computed_once(message_struct(value), reason)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -66,33 +65,27 @@ def rejected_records(records: DataFrame) -> DataFrame:
     The reason is emitted through `present`, so each payload is classified
     once.
     """
-    reason = rejection_reason(F.col("value"))
-    return records.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("timestamp").alias("kafka_timestamp"),
-        F.col("value").cast("string").alias("value"),
-        present(reason).alias("reason"),
-    )
+    judged = records.select("topic", "partition", "offset", "timestamp", "value", present(rejection_reason(F.col("value"))).alias("reason"))
+    return judged.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_timestamp"), F.col("value").cast("string").alias("value"), "reason")
 
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Transactions found at two or more distinct broker positions.
 
     Exact repeated rows share a position and count once.  identical_payloads
-    tells whether every delivery carries byte-identical values.
+    tells whether every delivery carries byte-identical values, by their
+    SHA-256 digests, so that payloads stay out of the shuffle.
     """
     parsed = records.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
-        "value",
+        F.sha2("value", 256).alias("digest"),
         present(message_struct(F.col("value")).getField("transaction")).alias("transaction_id"),
     )
     per_position = parsed.groupBy("transaction_id", "topic", "partition", "offset").agg(
-        F.min("value").alias("_vmin"), F.max("value").alias("_vmax"), F.min("timestamp").alias("_ts")
+        F.min("digest").alias("_vmin"), F.max("digest").alias("_vmax"), F.min("timestamp").alias("_ts")
     )
     return (
         per_position.groupBy("transaction_id")
@@ -114,12 +107,8 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def _flag_matches(facts: DataFrame, keys: DataFrame, on: str, flag: str, max_rows: int) -> DataFrame:
-    bound = keys
-    keys = keys.select(F.col(on).cast(facts.schema[on].dataType).alias(on)).distinct().withColumn(flag, F.lit(True))
-    if fits_broadcast(bound, max_rows):
-        return facts.join(F.broadcast(keys), on=on, how="left")
-    return salted_join(facts, keys, on)
+def _flag_matches(facts: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
+    return lookup_join(facts, keys.select(on).distinct().withColumn(flag, F.lit(True)), on)
 
 
 def dimension_join_misses(
@@ -127,7 +116,6 @@ def dimension_join_misses(
     banks: DataFrame,
     organizations: DataFrame,
     mcc: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Deduplicated lines per lookup and key value that finds no lookup row.
 
@@ -135,11 +123,11 @@ def dimension_join_misses(
     One pass over the lines flags all three lookups before a single aggregate.
     """
     keyed = dedup_lines.select("bank_name", "organization_id", "mcc")
-    keyed = _flag_matches(keyed, banks.select(F.col("name").alias("bank_name")), "bank_name", "_bank", max_rows)
+    keyed = _flag_matches(keyed, banks.select(F.col("name").alias("bank_name")), "bank_name", "_bank")
     keyed = _flag_matches(
         keyed, organizations.select(F.col("id").alias("organization_id")), "organization_id", "_org", max_rows
     )
-    keyed = _flag_matches(keyed, mcc.select("mcc"), "mcc", "_mcc", max_rows)
+    keyed = _flag_matches(keyed, mcc.select("mcc"), "mcc", "_mcc")
     checks = F.array(
         F.struct(F.lit("banks").alias("lookup"), F.col("bank_name").alias("key_value"), F.col("_bank").alias("hit")),
         F.struct(
@@ -357,8 +345,6 @@ def bank_name_variants(lines: DataFrame, banks: DataFrame) -> DataFrame:
         .groupBy(normalized_name(F.col("name")).alias("_key"))
         .agg(F.min("name").alias("canonical_name"))
     )
-    if fits_broadcast(banks):
-        exact, loose = F.broadcast(exact), F.broadcast(loose)
     unmatched = names.join(exact, "bank_name", "left_anti")
     return (
         unmatched.withColumn("_key", normalized_name(F.col("bank_name")))
@@ -368,7 +354,7 @@ def bank_name_variants(lines: DataFrame, banks: DataFrame) -> DataFrame:
 
 
 def card_issuer_mismatches(
-    dedup_lines: DataFrame, cards: DataFrame, banks: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+    dedup_lines: DataFrame, cards: DataFrame, banks: DataFrame
 ) -> DataFrame:
     """Lines whose issuer name differs from the bank registered for their card.
 
@@ -377,17 +363,13 @@ def card_issuer_mismatches(
     message bank_name and registered_bank where the two names differ (a null
     on one side only counts as a difference): the deduplicated lines carrying
     them.  Card numbers without a card row, or whose card has no bank row,
-    are left out.  The card join is size-checked like the enrichment joins,
-    so a fleet card carrying a large share of lines is salted when cards are
-    too many to broadcast.
+    are left out.
     """
     card_bank = first_by(cards.where(F.col("card_number").isNotNull()), ["card_number"], ["id", "bank_id"])
     bank_name = first_by(banks, ["id"], ["name"]).select(F.col("id").alias("bank_id"), F.col("name").alias("registered_bank"))
-    if fits_broadcast(banks, max_rows):
-        bank_name = F.broadcast(bank_name)
     registered = card_bank.join(bank_name, "bank_id").select("card_number", "registered_bank", F.lit(True).alias("_known"))
     lines = dedup_lines.where(F.col("card_number").isNotNull()).select("card_number", "bank_name")
-    joined = lookup_join(lines, registered, "card_number", max_rows, cards)
+    joined = lookup_join(lines, registered, "card_number")
     return (
         joined.where(F.col("_known").isNotNull() & ~F.col("bank_name").eqNullSafe(F.col("registered_bank")))
         .groupBy("card_number", "bank_name", "registered_bank")

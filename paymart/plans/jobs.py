@@ -11,9 +11,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paymart.functions.timefns import parse_event_time, utc_date
 from paymart.operators.enrich import enrich_transactions
 from paymart.operators.marts import card_activity, top_products, turnover
-from paymart.operators.messages import line_items
+from paymart.operators.messages import line_items, message_struct
 from paymart.schemas import LOOKUP_TABLES, PAYMENT_TOPICS
 from paymart.session import configure
 from paymart.sinks.catalog import publish_mart
@@ -35,6 +36,11 @@ def _counts(named: Iterable[tuple[str, DataFrame]], label: str) -> DataFrame:
     return out
 
 
+def utc_today() -> dt.date:
+    """Today's date in UTC, as ingest dates are, whatever the host's zone."""
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def snapshot_dimensions(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Copy each lookup table whole to `root/<name>`, replacing an earlier snapshot.
 
@@ -81,10 +87,12 @@ def enrich_day(
     Returns the rows this run appended.
     """
     configure(spark)
-    run_date = run_date or dt.date.today()
+    run_date = run_date or utc_today()
     landed = read_landed_day(spark, raw_zone, run_date)
     rows = enrich_transactions(line_items(landed), lookups["banks"], lookups["organizations"], lookups["mcc"])
-    return append_enriched(spark, rows, enriched)
+    times = landed.select(parse_event_time(message_struct(F.col("value")).getField("transaction_time")).alias("time"))
+    dates = [r[0] for r in times.select(utc_date(F.col("time"))).distinct().collect()]
+    return append_enriched(spark, rows, enriched, dates)
 
 
 def build_marts(spark: SparkSession, enriched: str, root: str, database: str = MARTS_DATABASE) -> DataFrame:
@@ -113,7 +121,7 @@ def build_marts(spark: SparkSession, enriched: str, root: str, database: str = M
 
 def default_run_dates(today: dt.date | None = None) -> list[dt.date]:
     """Yesterday and today, so lines landed after the previous day's last run are picked up."""
-    today = today or dt.date.today()
+    today = today or utc_today()
     return [today - dt.timedelta(days=1), today]
 
 

@@ -23,7 +23,9 @@ from paymart.operators.messages import (
     assign_minute_window,
     explode_basket as explode_purchases,
     line_items,
+    message_struct,
     parse_messages as parse_message_fields,
+    present,
     timed_line_items,
 )
 from paymart.operators.messages import decode_envelope as decode_records
@@ -70,11 +72,9 @@ def event_date_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event-time text of every JSON-object payload and the UTC timestamp read from it."""
-    recs = all_records(spark, tables_dir)
-    objects = recs.where(F.json_object_keys(F.col("value").cast("string")).isNotNull())
-    parsed = parse_message_fields(objects)
-    return parsed.select(
-        "transaction", "transaction_time", read_event_time(F.col("transaction_time")).alias("transaction_timestamp")
+    messages = all_records(spark, tables_dir).select(present(message_struct(F.col("value"))).alias("message"))
+    return messages.select(
+        "message.transaction", "message.transaction_time", read_event_time(F.col("message.transaction_time")).alias("transaction_timestamp")
     )
 
 
@@ -155,27 +155,27 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly turnover by issuing bank and the line's category code, sorted by hour then bank."""
-    return marts.turnover(enriched(spark, tables_dir))
+    return marts.turnover(join_banks(join_mcc(dedup_lines(spark, tables_dir), table(spark, tables_dir, "mcc")), table(spark, tables_dir, "banks")))
 
 
 def mart_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line count and total per city and product, every group, largest total first."""
-    return marts.top_products(enriched(spark, tables_dir))
+    return marts.top_products(dedup_lines(spark, tables_dir))
 
 
 def mart_card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line count, total and first/last time per masked card, bank and payment system."""
-    return marts.card_activity(enriched(spark, tables_dir))
+    return marts.card_activity(dedup_lines(spark, tables_dir))
 
 
 def card_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per full card number, bank and payment system: lines, total, largest price, first and last time."""
-    return marts.card_running_totals(enriched(spark, tables_dir))
+    return marts.card_running_totals(dedup_lines(spark, tables_dir))
 
 
 def top_products_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products with the largest total in each city, ranked without gaps."""
-    return marts.top_products_per_city(marts.top_products(enriched(spark, tables_dir)))
+    return marts.top_products_per_city(marts.product_totals(dedup_lines(spark, tables_dir)))
 
 
 def stream_card_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def cross_day_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def masked_card_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card-activity groups that merge several real card numbers under one mask."""
-    return quality.masked_card_collisions(enriched(spark, tables_dir))
+    return quality.masked_card_collisions(dedup_lines(spark, tables_dir))
 
 
 def marts_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,9 +262,9 @@ def card_issuer_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_cards_by_merchant_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and an HLL estimate of distinct cards per merchant and event day."""
-    return approx.approx_distinct_cards_by_merchant_day(enriched(spark, tables_dir))
+    return approx.approx_distinct_cards_by_merchant_day(add_event_date(dedup_lines(spark, tables_dir)))
 
 
 def approx_price_quantiles_by_mcc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priced lines and approximate median and 90th-percentile price per category code."""
-    return approx.approx_price_quantiles_by_mcc(enriched(spark, tables_dir))
+    return approx.approx_price_quantiles_by_mcc(dedup_lines(spark, tables_dir))

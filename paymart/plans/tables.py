@@ -42,9 +42,8 @@ def broker(tables_dir: str) -> BrokerSource:
 def records(spark: SparkSession, tables_dir: str, topics=PAYMENT_TOPICS, pattern=None) -> DataFrame:
     """Payment records of the five payment topics (or a topic pattern), repeats kept."""
     configure(spark)
-    if pattern is not None:
-        return read_records(spark, broker(tables_dir), pattern=pattern)
-    return read_records(spark, broker(tables_dir), topics=topics)
+    chosen = {"topics": topics} if pattern is None else {"pattern": pattern}
+    return read_records(spark, broker(tables_dir), min_partitions=spark.sparkContext.defaultParallelism, **chosen)
 
 
 def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def build_session(app_name: str = "paymart", master: str | None = None, **conf:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {"spark.ui.enabled": "false", **RUNTIME_SETTINGS, **conf}.items():
+    for key, value in {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true", **RUNTIME_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

@@ -97,10 +97,8 @@ def read_records(
 
     `min_partitions` asks for at least that many input partitions, so that
     parsing is spread over the cores even when a few broker partitions (or
-    a few large files) hold the history; it defaults to the session's
-    default parallelism.
+    a few large files) hold the history; without it the source's are kept.
     """
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
     if source.servers:
         reader = (
             spark.read.format("kafka")
@@ -108,16 +106,17 @@ def read_records(
             .options(**_subscription(topics, pattern))
             .option("startingOffsets", _offsets_text(starting_offsets))
             .option("endingOffsets", _offsets_text(ending_offsets))
-            .option("minPartitions", str(wanted))
             .options(**source.options)
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load()
     reader = spark.read.schema(BROKER_RECORD)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     df = reader.parquet(source.path)
-    if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
     return df.where(topic_filter(topics, pattern) & offset_filter(starting_offsets, ending_offsets))
 
 

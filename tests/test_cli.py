@@ -10,3 +10,26 @@ def test_report_to_parquet(spark, sf0001, scratch):
     back = spark.read.parquet(scratch)
     assert back.columns == ["mcc", "mcc_description"]
     assert back.count() == spark.read.parquet(os.path.join(sf0001, "mcc.parquet")).count()
+
+
+def test_jobs_one_by_one(spark, sf0001, scratch):
+    import uuid
+
+    from paymart.schemas import LOOKUP_TABLES
+    from paymart.sources.broker import BrokerSource
+    from paymart.sources.jdbc import write_table
+    from paymart.streaming.landing import start_landing
+
+    url, driver = f"jdbc:derby:memory:cli_{uuid.uuid4().hex[:8]};create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    for name in LOOKUP_TABLES:
+        write_table(spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")), url, name, {"driver": driver})
+    main(["snapshot", "--jdbc", url, "--jdbc-driver", driver, "--root", scratch])
+    assert spark.read.parquet(f"{scratch}/raw/banks").count() == 24
+    main(["backfill", "--tables", sf0001, "--root", scratch])
+    assert spark.read.parquet(f"{scratch}/clean/line_items").count() > 0
+    source = BrokerSource(path=sf0001, glob="payment_records.parquet")
+    start_landing(spark, source, f"{scratch}/raw/kafka_transactions", f"{scratch}/checkpoints/landing", available_now=True).awaitTermination()
+    main(["enrich-day", "--root", scratch, "--run-date", "2026-03-04"])
+    lines = spark.read.parquet(f"{scratch}/clean/enriched_transactions").count()
+    main(["build-marts", "--root", scratch])
+    assert lines > 0 and sum(r.transaction_count for r in spark.table("marts.turnover").collect()) == lines

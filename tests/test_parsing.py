@@ -1,6 +1,7 @@
 """Line items against a brute-force Python reading of the same rules."""
 
 import collections
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fixtures import broker_records
 from paymart.operators.messages import explode_basket, line_items, parse_messages
 from paymart.operators.quality import rejected_records
-from reference_parse import line_items as reference_lines
+from reference_parse import event_time, line_items as reference_lines
 
 # Made-up payloads covering the malformed shapes seen on a broker.
 ODD_PAYLOADS = [
@@ -102,3 +103,54 @@ def test_timed_lines_are_the_lines_with_an_event_time(spark, odd):
     assert timed.exceptAll(want).count() == 0
     plan = timed.groupBy(F.window("transaction_timestamp", "1 minute")).count()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+# Made-up payloads that are nearly, but not, one JSON object.
+NOT_ONE_OBJECT = [
+    '{"transaction":"a","orders":[{}]} {"transaction":"b"}',
+    '{"transaction":"a","orders":[{}]},{"transaction":"b"}',
+    '{"transaction":"a","orders":[{}]} tail',
+    "{'transaction':'a','orders':[{}]}",
+    '{"transaction":"a","orders":[{"cost":NaN}]}',
+    '{"transaction":"a","market_data":{"mcc":54x},"orders":[{}]}',
+]
+
+
+def test_text_that_is_not_exactly_one_object_gives_nulls(spark):
+    recs = broker_records(spark, NOT_ONE_OBJECT)
+    assert all(v is None for r in parse_messages(recs).collect() for v in r)
+    assert {r.reason for r in rejected_records(recs).collect()} == {"not_object"}
+    assert rejected_records(recs).count() == len(NOT_ONE_OBJECT)
+    plan = rejected_records(recs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_quoted_nan_is_no_price(spark):
+    (line,) = line_items(broker_records(spark, ['{"transaction":"a","orders":[{"position":"x","cost":"NaN"}]}'])).collect()
+    assert line.price is None and line.position == "x"
+
+
+def test_event_times_of_json_objects_only(spark, odd):
+    from paymart.plans.reports import parse_event_time
+
+    values = [r.value for r in spark.read.parquet(os.path.join(odd, "payment_records.parquet")).select("value").collect()]
+    want = collections.Counter()
+    for value in values:
+        try:
+            message = json.loads(bytes(value or b"").decode())
+        except ValueError:
+            continue
+        if isinstance(message, dict):
+            time = message.get("transaction_time")
+            want[(message.get("transaction"), time, event_time(time))] += 1
+    assert _multiset(parse_event_time(spark, odd).collect()) == want
+
+
+def test_small_text_rules(spark):
+    from paymart.functions.text import extract_city
+    from paymart.functions.timefns import parse_event_time
+
+    row = spark.range(1).select(
+        parse_event_time(F.lit("2026-03-04 10:00:00\n")).alias("time"), extract_city(F.lit("г.\u00a0Тверь, ул. Мира")).alias("city")
+    ).first()
+    assert row.time is None and row.city == "Тверь"

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from paymart.operators import marts
-from paymart.operators.enrich import enrich_transactions
+from paymart.operators.enrich import enrich_transactions, lookup_join
+from paymart.plans import reports
 from paymart.plans.tables import lookups, payment_lines
 from paymart.sources.broker import BrokerSource
 from paymart.sources.zones import read_landed_day
@@ -34,21 +37,29 @@ def test_landed_day_reads_one_date(spark, scratch, sf0001):
 def test_small_lookups_are_broadcast_and_large_ones_shuffle(spark, sf0001):
     dims = lookups(spark, sf0001)
     lines = payment_lines(spark, sf0001)
-    small = enrich_transactions(lines, dims["banks"], dims["organizations"], dims["mcc"])
-    plan = _plan(small)
-    assert plan.count("BroadcastHashJoin") >= 3
-    assert not any(node in plan for node in PYTHON_NODES)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    enrich = lambda: enrich_transactions(lines, dims["banks"], dims["organizations"], dims["mcc"])
+    small = enrich()
+    small.collect()
+    assert _plan(small).count("BroadcastHashJoin") >= 3
+    assert not any(node in _plan(small) for node in PYTHON_NODES)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = enrich_transactions(lines, dims["banks"], dims["organizations"], dims["mcc"], max_rows=0)
-        assert "SortMergeJoin" in _plan(big) and "BroadcastHashJoin" not in _plan(big)
+        big = enrich()
         assert sorted(map(tuple, big.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
+        assert "SortMergeJoin" in _plan(big) and "BroadcastHashJoin" not in _plan(big)
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_reports_join_only_the_lookups_they_read(spark, sf0001):
+    line_only = ("mart_top_products", "mart_card_activity", "card_running_totals", "top_products_per_city", "masked_card_collisions", "approx_distinct_cards_by_merchant_day", "approx_price_quantiles_by_mcc")
+    for name in line_only:
+        assert "Join" not in _plan(getattr(reports, name)(spark, sf0001)), name
+    plan = _plan(reports.mart_turnover(spark, sf0001))
+    assert "banks.parquet" in plan and "organizations.parquet" not in plan
+    assert "rangepartitioning" not in _plan(reports.top_products_per_city(spark, sf0001))
+
+
 def test_marts_aggregate_partially_before_the_shuffle(spark, sf0001):
     dims = lookups(spark, sf0001)
     enriched = enrich_transactions(payment_lines(spark, sf0001), dims["banks"], dims["organizations"], dims["mcc"])
@@ -63,33 +74,27 @@ def test_json_is_parsed_once_per_record(spark, sf0001):
     assert plan.count("from_json") == 1
 
 
-def test_hot_merchant_lines_are_spread_when_joined_by_shuffle(spark):
-    from pyspark.sql import functions as F
-
-    from paymart.operators.enrich import hot_keys, lookup_join
-
-    # One merchant holds a third of the lines; the lookup is joined by shuffle.
-    lines = spark.range(30_000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("10000001")).otherwise((F.col("id") % 1000).cast("string")).alias("organization_id"),
-        F.col("id").alias("n"),
+def test_hot_keys_are_split_when_joined_by_shuffle(spark):
+    # Nearly all lines lack a merchant; one merchant holds many of the others.
+    lines = spark.range(200_000).select(
+        F.when(F.col("id") % 10 == 0, (F.col("id") % 1000).cast("string")).alias("organization_id"), F.sha2(F.col("id").cast("string"), 256).alias("n")
     )
-    lines = lines.unionByName(spark.createDataFrame([(None, -1)], "organization_id string, n bigint"))
     merchants = spark.range(1000).select(F.col("id").cast("string").alias("organization_id"), F.col("id").alias("m"))
-    merchants = merchants.unionByName(spark.createDataFrame([("10000001", 42)], "organization_id string, m bigint"))
-    assert hot_keys(lines, "organization_id") == ["10000001"]
-    salted = lookup_join(lines, merchants, "organization_id", max_rows=0)
-    plain = lines.join(F.broadcast(merchants), "organization_id", "left")
-    assert salted.count() == plain.count() == 30_001
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan and "BroadcastHashJoin" not in plan
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        hot = salted.where(F.col("organization_id") == "10000001")
-        tasks = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+        joined = lookup_join(lines, merchants, "organization_id")
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in _plan(joined)
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert tasks > 1
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def test_group_limits_run_before_the_shuffle(spark, sf0001):

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from paymart.operators import marts
-from paymart.operators import reference_sql as ref
+import reference_sql as ref
 from paymart.operators.enrich import dedup_line_items, enrich_transactions
 from paymart.plans.tables import lookups, pattern_lines, payment_lines
 
