@@ -15,14 +15,13 @@ fingerprint with a chance of 2**-64 a pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.text_arrays import BYTE_BASE, BYTE_CODES, find_words, stretch_hashes, text_pieces, window_hashes
+from paymart.llm.text_arrays import BYTE_BASE, BYTE_CODES, find_words, mix, stretch_hashes, text_pieces, window_hashes
 
 WINDOW_WORDS = 50
 
@@ -60,68 +59,86 @@ def _numbers(steps: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(4, -1).T).view("<i4")[:, 0], dtype=np.int64)
 
 
-def _mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of one part that also start in a document with a smaller id."""
-    hashes, owners, places = [], [], []
-    for batch in batches:
-        for _, ids, before, own, steps in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-            before, windows = np.frombuffer(before, np.int32), _numbers(steps)
-            rows = np.searchsorted(before, windows, "right") - 1
-            hashes.append(np.frombuffer(own, np.uint64))
-            owners.append(np.frombuffer(ids, np.int64)[rows])
-            places.append((windows - before[rows]).astype(np.int32))
-    if not hashes:
-        return
-    hashes, owners, places = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    sizes = np.diff(np.append(heads, len(hashes)))
-    repeated = np.repeat(sizes > 1, sizes)
-    order, heads, sizes = order[repeated], np.cumsum(sizes[sizes > 1]) - sizes[sizes > 1], sizes[sizes > 1]
-    if not len(order):
-        return
-    owners, places = owners[order], places[order]
-    later = owners > np.repeat(np.minimum.reduceat(owners, heads), sizes)
-    owners, places = owners[later], places[later]
-    order = np.argsort(owners, kind="stable")
-    owners, places = owners[order], places[order]
-    ids, heads = np.unique(owners, return_index=True)
-    ends = np.append(heads[1:], len(owners))
-    for some in np.array_split(np.arange(len(ids)), len(ids) // 10_000 + 1):
-        yield pa.RecordBatch.from_arrays([pa.array(ids[some], pa.int64()), pa.array([places[a:b].tobytes() for a, b in zip(heads[some], ends[some], strict=True)], pa.binary())], names=["doc_id", "places"])
-
-
-def _cut(width: int):
-    """Cut the marked windows' words out of each text."""
+def _mark_repeats(parts: int):
+    """Windows of one part that also start in a document with a smaller id.
+
+    They travel on packed by the part of their document.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.list_(pa.int32()))), ("kept_text", pa.string())])
+        hashes, owners, places = [], [], []
         for batch in batches:
-            rows: list[tuple] = []
-            size = 0
-            for doc_id, text, marked in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
-                words = (text.as_py() or "").encode().split()
-                spans, kept = [], words
-                if marked.is_valid:
-                    places = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in marked.values]))
-                    cover = np.zeros(len(words) + 1, np.int32)
-                    np.add.at(cover, places, 1)
-                    np.add.at(cover, places + width, -1)
-                    gone = np.cumsum(cover) > 0
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
-                    spans = edges.reshape(-1, 2).tolist()
-                    kept = list(compress(words, ~gone))
-                rows.append((doc_id.as_py(), len(words), len(words) - len(kept), spans, b" ".join(kept).decode()))
-                size += len(rows[-1][-1])
-                if size > 16 << 20:
-                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
+            for _, ids, before, own, steps in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                before, windows = np.frombuffer(before, np.int32), _numbers(steps)
+                rows = np.searchsorted(before, windows, "right") - 1
+                hashes.append(np.frombuffer(own, np.uint64))
+                owners.append(np.frombuffer(ids, np.int64)[rows])
+                places.append((windows - before[rows]).astype(np.int32))
+        if not hashes:
+            return
+        hashes, owners, places = np.concatenate(hashes), np.concatenate(owners), np.concatenate(places)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        heads = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        least = np.minimum.reduceat(owners[order], heads)
+        later = order[owners[order] > np.repeat(least, np.diff(np.append(heads, len(hashes))))]
+        owners, places = owners[later], places[later]
+        part = (mix(owners.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        full = np.flatnonzero(np.diff(cuts))
+        for some in np.array_split(full, len(full) // 64 + 1):
+            packed = [pa.array([x[order[cuts[p] : cuts[p + 1]]].tobytes() for p in some], pa.binary()) for x in (owners, places)]
+            yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *packed], names=["part", "owners", "places"])
 
     return run
 
 
+def _merge_windows(width: int):
+    """Maximal intervals of each document's marked windows, as starts and ends in turn."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, places = [], []
+        for batch in batches:
+            owners += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(1)]
+            places += [np.frombuffer(x.as_buffer(), np.int32) for x in batch.column(2)]
+        if not owners:
+            return
+        owners, places = np.concatenate(owners), np.concatenate(places)
+        order = np.lexsort((places, owners))
+        owners, places = owners[order], places[order]
+        breaks = np.flatnonzero((owners[1:] != owners[:-1]) | (places[1:] > places[:-1] + width)) + 1
+        heads, tails = np.append(0, breaks), np.append(breaks, len(owners)) - 1
+        edges = np.stack([places[heads], places[tails] + width], -1).ravel()
+        ids, first = np.unique(owners[heads], return_index=True)
+        offsets = np.append(first, len(heads)) * 2
+        for start in range(0, len(ids), 10_000):
+            some = slice(start, start + 10_000)
+            at = offsets[start : start + 10_001]
+            lists = pa.ListArray.from_arrays(pa.array(at - at[0], pa.int32()), pa.array(edges[at[0] : at[-1]], pa.int32()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), lists], names=["doc_id", "edges"])
+
+    return run
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the marked intervals' words out of each text."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(pa.list_(pa.int32()))), ("kept_text", pa.string())])
+    for batch in batches:
+        rows: list[dict] = []
+        size = 0
+        for doc_id, text, edges in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
+            words = (text.as_py() or "").encode().split()
+            edges = edges.as_py() or []
+            kept = [w for a, b in zip([0, *edges[1::2]], [*edges[::2], len(words)], strict=True) for w in words[a:b]] if edges else words
+            rows.append({"doc_id": doc_id.as_py(), "n_words": len(words), "n_removed": len(words) - len(kept), "removed": list(zip(edges[::2], edges[1::2], strict=True)), "kept_text": b" ".join(kept).decode()})
+            size += len(rows[-1]["kept_text"])
+            if size > 16 << 20:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
     """Cut every word covered by a window that a document with a smaller id also holds.
 
@@ -137,7 +154,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.where("doc_id is not null").mapInArrow(_deal_windows(width, parts), "part int, ids binary, before binary, hashes binary, steps binary")
-    marked = dealt.repartitionById(parts, F.col("part")).mapInArrow(_mark_repeats, "doc_id long, places binary")
-    marked = marked.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    joined = rows.join(marked, "doc_id", "left").select("doc_id", "text", "places")
-    return joined.mapInArrow(_cut(width), "doc_id long, n_words long, n_removed long, removed array<array<int>>, kept_text string")
+    marked = dealt.repartitionById(parts, F.col("part")).mapInArrow(_mark_repeats(parts), "part int, owners binary, places binary")
+    merged = marked.repartitionById(parts, F.col("part")).mapInArrow(_merge_windows(width), "doc_id long, edges array<int>")
+    joined = rows.join(merged, "doc_id", "left").select("doc_id", "text", "edges")
+    return joined.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, removed array<array<int>>, kept_text string")
