@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from paymart.llm.text_arrays import text_pieces
 
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 
 #: How byte-level vocabularies of this family split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

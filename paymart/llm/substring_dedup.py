@@ -32,7 +32,7 @@ def _deal_windows(width: int, parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, end, data, offsets in text_pieces(batch.column(1), 8 << 20):
+            for first, end, data, offsets in text_pieces(batch.column(1), 4 << 20):
                 starts, ends, before = find_words(data, offsets)
                 if len(starts) < width:
                     continue

@@ -38,6 +38,9 @@ LOWER_BYTE_CODES[65:91] = BYTE_CODES[97:123]
 SPACED = np.ones(256, bool)
 SPACED[[32, 9, 10, 11, 12, 13]] = False
 
+#: Longest table of powers that a worker keeps for its next tasks.
+KEPT_POWERS = (2 << 20) + 1000
+
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -52,7 +55,7 @@ def powers(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
             steps[0] = 1
             pair.append(np.multiply.accumulate(steps))
         known = (pair[0], pair[1])
-        if size <= 1 << 23:
+        if size <= KEPT_POWERS:
             _powers[base] = known
     return known
 
