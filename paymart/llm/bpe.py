@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
 Documents are split into words by the tokenizer's own split pattern.  Each
-task keeps a table of the distinct words it has met, encodes every new one
+worker keeps a table of the distinct words it has met, encodes every new one
 once, and joins the ids back by the words' positions.  The table holds at most
 `TABLE_WORDS` words and then starts afresh, so memory stays bounded.  Decoding
 looks each id up in the vocabulary's table of byte pieces.
@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +80,15 @@ class _WordTable:
         return self.ids[np.repeat(self.starts[rows] - ends[:-1], sizes) + np.arange(ends[-1])], ends[before]
 
 
+@cache
+def _word_table(path: str) -> _WordTable:
+    """One table for all tasks of a worker: loading the vocabulary takes time and memory."""
+    return _WordTable(path)
+
+
 def _encoder(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _WordTable(path)
+        table = _word_table(path)
         for batch in batches:
             for first, end, _, _ in text_pieces(batch.column(1)):
                 texts = [x or "" for x in batch.column(1).slice(first, end - first).to_pylist()]
@@ -92,6 +99,7 @@ def _encoder(path: str):
     return run
 
 
+@cache
 def byte_pieces(path: str) -> list[bytes]:
     """The bytes that each id of a byte-level vocabulary stands for."""
     with open(path, encoding="utf-8") as file:
