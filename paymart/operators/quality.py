@@ -125,7 +125,7 @@ def dimension_join_misses(
     keyed = dedup_lines.select("bank_name", "organization_id", "mcc")
     keyed = _flag_matches(keyed, banks.select(F.col("name").alias("bank_name")), "bank_name", "_bank")
     keyed = _flag_matches(
-        keyed, organizations.select(F.col("id").alias("organization_id")), "organization_id", "_org", max_rows
+        keyed, organizations.select(F.col("id").alias("organization_id")), "organization_id", "_org"
     )
     keyed = _flag_matches(keyed, mcc.select("mcc"), "mcc", "_mcc")
     checks = F.array(

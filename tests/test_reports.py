@@ -179,8 +179,8 @@ def test_repartitioned_input_gives_the_same_marts(spark, tables):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("max_rows", [200_000, 0])
-def test_card_issuer_mismatches(spark, tables, max_rows):
+@pytest.mark.parametrize("broadcast_up_to", ["10MB", "-1"])
+def test_card_issuer_mismatches(spark, tables, broadcast_up_to):
     from paymart.operators.enrich import dedup_line_items
 
     cards = spark.read.parquet(f"{tables}/cards.parquet")
@@ -198,5 +198,9 @@ def test_card_issuer_mismatches(spark, tables, max_rows):
         registered = names[bank_of_card[r.card_number]]
         if r.bank_name != registered:
             want[(r.card_number, r.bank_name, registered)] += 1
-    got = quality.card_issuer_mismatches(lines, cards, banks, max_rows=max_rows)
-    assert {(r.card_number, r.bank_name, r.registered_bank): r.lines for r in got.collect()} == dict(want)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
+    try:
+        got = quality.card_issuer_mismatches(lines, cards, banks).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {(r.card_number, r.bank_name, r.registered_bank): r.lines for r in got} == dict(want)
