@@ -9,6 +9,9 @@ looks each id up in the vocabulary's table of byte pieces.
 The words are not gathered into one table for the whole corpus: most distinct
 words occur once or twice, and bringing their ids back to the documents would
 shuffle more bytes than the corpus holds.
+
+Decoding runs in the JVM: the vocabulary's table of pieces is a constant of the
+query, so no second Python worker stands beside the encoder's.
 """
 
 from __future__ import annotations
@@ -113,26 +116,6 @@ def byte_pieces(path: str) -> list[bytes]:
     return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
 
 
-def _decoder(path: str, column: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = byte_pieces(path)
-        known = range(len(pieces))
-        for batch in batches:
-            start = 0
-            while start < batch.num_rows:
-                part = batch.slice(start, 1000)
-                start += 1000
-                texts = []
-                for ids in part.column(column):
-                    numbers = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else np.zeros(0, np.int32)
-                    if ids.is_valid and (ids.values.null_count or len(numbers) and not (numbers.min() >= 0 and numbers.max() < len(pieces))):
-                        numbers = np.array([i for i in ids.as_py() if i in known], np.int32)
-                    texts.append(b"".join([pieces[i] for i in numbers.tolist()]).decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded_text"])
-
-    return run
-
-
 def encode_documents(documents: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every text: doc_id and ids (array of int).
 
@@ -152,6 +135,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str, ids_column: str = "ids"
     Ids that the vocabulary lacks, and nulls, stand for nothing.  Bytes that
     don't form a character become U+FFFD.  Null ids give an empty text.
     """
-    rows = encoded.drop("decoded_text")
-    schema = T.StructType([*rows.schema.fields, T.StructField("decoded_text", T.StringType())])
-    return rows.mapInArrow(_decoder(tokenizer, rows.columns.index(ids_column)), schema)
+    pieces = F.split(F.lit(" ".join(x.hex() for x in byte_pieces(tokenizer))), " ")
+    found = F.transform(ids_column, lambda i: F.get(pieces, i))
+    text = F.make_valid_utf8(F.unhex(F.array_join(found, "")).cast("string"))
+    return encoded.withColumn("decoded_text", F.coalesce(text, F.lit("")))

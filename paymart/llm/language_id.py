@@ -27,6 +27,8 @@ FEATURES = 1 << 15
 #: Most rows of one language that the classifier is fitted on.
 SAMPLE_PER_LANGUAGE = 1500
 UNKNOWN = "und"
+#: Bytes of text that a worker looks at together; it needs some 50 times as much memory.
+BLOCK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Term frequencies of labelled texts, for training."""
     for batch in batches:
-        for first, end, data, offsets in text_pieces(batch.column(1)):
+        for first, end, data, offsets in text_pieces(batch.column(1), BLOCK_BYTES):
             grams, offsets, letters = _ngrams(data, offsets)
             rows = []
             for i in np.flatnonzero(letters):
@@ -143,7 +145,7 @@ def _predictor(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for first, end, data, offsets in text_pieces(batch.column(1)):
+            for first, end, data, offsets in text_pieces(batch.column(1), BLOCK_BYTES):
                 best, score = _judge(model, data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
@@ -170,7 +172,7 @@ def keep_known_languages(documents: DataFrame, model: LanguageModel, least_score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_pieces(batch.column(column)):
+            for first, end, data, offsets in text_pieces(batch.column(column), BLOCK_BYTES):
                 best, score = _judge(model, data, offsets)
                 yield batch.slice(first, end - first).filter(pa.array((best < len(model.languages)) & (score >= least_score)))
 
