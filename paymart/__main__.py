@@ -20,7 +20,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from paymart.plans import jobs, reports, storage, streams
+from paymart.plans import insights, jobs, reports, storage, streams
 from paymart.plans.tables import broker, table
 from paymart.schemas import LOOKUP_TABLES
 from paymart.session import build_session
@@ -30,7 +30,7 @@ from paymart.sources.zones import read_snapshot
 from paymart.streaming.card_mart import start_card_activity
 from paymart.streaming.landing import start_landing
 
-REPORT_MODULES = (reports, storage, streams)
+REPORT_MODULES = (reports, insights, storage, streams)
 
 
 def _report(name: str):
