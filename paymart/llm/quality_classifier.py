@@ -65,15 +65,20 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int32(), pa.binary(), pa.binary()], strict=True)], names=["label", "places", "shares"])
 
 
-def train_quality_model(labelled: DataFrame, label_column: str = "quality", id_column: str = "doc_id", text_column: str = "text", rows: int = SAMPLE_ROWS, width: int = 8, epochs: int = 8, rate: float = 2.0) -> QualityModel:
-    """Fit the classifier on about `rows` labelled texts; labels are 1 (good) and 0.
-
-    The sample keeps the labels' shares, so scores are probabilities among
-    texts like these.  Rows without label are left out; null texts count as
-    empty.  Without any labelled row every text scores one half.
+def train_quality_model(documents: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id", text_column: str = "text", rows: int = SAMPLE_ROWS, width: int = 8, epochs: int = 8, rate: float = 2.0) -> QualityModel:
+    """Fit the classifier on about `rows` of the documents that `labels` marks as good (1) or not (0).
+
+    Both tables name documents by `id_column`.  The labels are sampled before
+    they meet the texts, so only the few chosen ids travel, to every task, and
+    no text is shuffled.  The sample keeps the labels' shares, so scores are
+    probabilities among texts like these.  An id with several labels counts
+    once, with the lowest.  Rows without label are left out; null texts count
+    as empty.  Without any labelled document every text scores one half.
     """
-    named = labelled.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("label"))
-    found = labelled_sample(named, "label", 0, total=rows).select("label", "text").mapInArrow(_gather, "label int, places binary, shares binary").toPandas().sort_values(["label", "places", "shares"])
+    marks = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label"))
+    chosen = labelled_sample(marks, "label", 0, total=rows).groupBy("doc_id").agg(F.min("label").alias("label"))
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    found = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(_gather, "label int, places binary, shares binary").toPandas().sort_values(["label", "places", "shares"])
     random = np.random.default_rng(5)
     vectors, layer = random.uniform(-1, 1, (BUCKETS, width)) / width, np.zeros((width, 2))
     label = found["label"].to_numpy()

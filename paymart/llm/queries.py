@@ -83,7 +83,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     documents = _table(spark, tables, "documents").select("doc_id", "text")
     held_out = _fold(5) == 0
     labels = _table(spark, tables, "labels").where(~held_out).select("doc_id", "quality")
-    model = train_quality_model(documents.where(~held_out).join(labels, "doc_id"))
+    model = train_quality_model(documents, labels)
     return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_TEXT).cast("int").alias("predicted"))
 
 
