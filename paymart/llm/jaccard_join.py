@@ -8,7 +8,11 @@ sizes a and b with a Jaccard similarity of t or more differ in at most
 Candidates: within each band of set sizes a very long sketch is split into
 parts.  Differences spoil at most one part each, so a linked pair still agrees
 on some whole part; parts are compared by a 64-bit XOR of their shingles'
-codes.  Verification: pairs that a short sketch of `SKETCH_BITS` can't rule out
+codes.  Sets of up to `SHORT_SET` shingles have few parts, and the only unspoilt
+one may hold no shingle at all.  They are also compared by single shingles: with
+all shingles in one order, linked sets share one among the first
+n - ceil(t * n) + 1 of each.  The order puts rare shingles first, so that a
+common line brings few texts together.  Verification: pairs that a short sketch of `SKETCH_BITS` can't rule out
 are compared shingle by shingle.
 
 Equal sets form one class first.  Then, so that large groups of near copies
@@ -35,6 +39,8 @@ SKETCH_BITS = 1024
 #: Parts of a band that a pair right at the threshold keeps unspoilt on average, at least.
 #: Where one part more than the possible differences would be fewer, that many are used.
 SAFE_PARTS = 16
+#: Most shingles of a set that is also compared by its rarest ones.
+SHORT_SET = 64
 LOW_48 = np.uint64((1 << 48) - 1)
 
 
@@ -147,17 +153,32 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _measure_sets(width: int):
-    """Size and class of each document's shingle set."""
+    """Size and class of each document's shingle set, and the shingles of short ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_pieces(batch.column(1)):
                 sets, places = shingle_sets(data, offsets, width)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(np.diff(places).astype(np.int64)), pa.array(_class_ids(sets, places))], names=["doc_id", "n_shingles", "class"])
+                sizes = np.diff(places)
+                kept = np.where(sizes <= SHORT_SET, sizes, 0)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(sets[np.repeat(sizes <= SHORT_SET, sizes)].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(sizes.astype(np.int64)), pa.array(_class_ids(sets, places)), lists], names=["doc_id", "n_shingles", "class", "short"])
 
     return run
 
 
+def _rare_shingles(measured: DataFrame, similarity: float) -> DataFrame:
+    """Of each short set the rarest shingles, one of which any linked short set shares: key, class."""
+    sets = measured.where(F.size("short") > 0).groupBy("class").agg(F.first("short").alias("short"))
+    shingles = sets.select("class", F.size("short").alias("size"), F.explode("short").alias("key"))
+    common = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = shingles.join(common, "key").groupBy("class", "size").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+    # Shingles of this set alone come first in the order and need no key.
+    alone = F.col("size") - F.size("common")
+    first = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9) + 1
+    return ordered.select(F.explode(F.slice("common", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int"))).alias("s"), "class").select("s.key", "class")
+
+
 def _add_sketches(width: int):
     """Size and parity sketch (as 64-bit numbers) of each text, next to it."""
 
@@ -223,20 +244,21 @@ def link_similar_documents(documents: DataFrame, id_column: str = "doc_id", text
 
     Null and empty texts have no shingles, link with nothing and keep their own
     id.  Equal texts are always linked.  Other columns are ignored; repeated
-    rows stay.  Up to about 50 shingles a set, every link is found for certain;
-    beyond, a pair right at the threshold goes unseen with a chance of about
-    exp(-SAFE_PARTS).  So does a pair whose common parts hold no shingle.
+    rows stay.  Between sets of up to `SHORT_SET` shingles every link is found for
+    certain; beyond, a pair right at the threshold goes unseen with a chance of
+    less than one in a million.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     folder = work_dir(spark, "jaccard")
-    rows.mapInArrow(_measure_sets(width), "doc_id long, n_shingles long, class long").write.parquet(f"{folder}/measured")
+    rows.mapInArrow(_measure_sets(width), "doc_id long, n_shingles long, class long, short array<long>").write.parquet(f"{folder}/measured")
     measured = spark.read.parquet(f"{folder}/measured")
     firsts = measured.where("class <> 0").groupBy("class").agg(F.min("doc_id").alias("first"))
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.select("text").mapInArrow(_deal_parts(parts, width, similarity), "part int, keys binary, classes binary")
     dealt.repartitionById(parts, F.col("part")).mapInArrow(_shared_parts, "key long, class long").write.parquet(f"{folder}/shared")
+    _rare_shingles(measured, similarity).write.mode("append").parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     wanted = firsts.join(shared.select("class").distinct(), "class").select("class", F.col("first").alias("doc_id"))
