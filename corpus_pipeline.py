@@ -18,27 +18,42 @@ from paymart.llm.queries import byte_bpe_file
 from paymart.llm.secret_scan import mask_secrets, scan_secrets
 from paymart.session import work_dir
 
+#: Column that numbers the rows within a stage.
+ROW = "_row"
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones teach."""
     return keep_known_languages(docs, train_language_model(docs))
 
 
+def _number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a `ROW` number, since a doc_id can be null or repeated; written, so that numbers stay."""
+    path = work_dir(spark, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = link_similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near copies: that with the smallest id, or any if none has an id."""
+    rows = _number_rows(spark, docs)
+    groups = link_similar_documents(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW)).select(ROW)
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    rows = _number_rows(spark, docs)
+    found = find_contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW)
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by a mark."""
-    return mask_secrets(docs, scan_secrets(docs))
+    rows = _number_rows(spark, docs)
+    return mask_secrets(rows, scan_secrets(rows, ROW), ROW).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
