@@ -1,7 +1,7 @@
 """The corpus operators over a folder of tables, as functions of (spark, tables).
 
 The folder holds one Parquet table a name: `documents` (doc_id, text, lang),
-`labels` (doc_id, quality) and `benchmark` (item_id, text).
+`labels` (doc_id, quality, toxic) and `benchmark` (item_id, text).
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from paymart.llm.quality_classifier import score_quality, train_quality_model
 from paymart.llm.secret_scan import scan_secrets
 from paymart.llm.shard_shuffle import write_shards
 from paymart.llm.substring_dedup import remove_repeated_passages
+from paymart.llm.target_resampling import draw_like_target
+from paymart.llm.toxicity import score_toxicity, train_toxicity_model
 from paymart.session import work_dir
 
 SHARDS = 24
 GOOD_TEXT = 0.3
+TOXIC_TEXT = 0.5
 
 
 def byte_bpe_file() -> str:
@@ -102,3 +105,18 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Strings in documents that look like credentials, and which ones are."""
     return scan_secrets(_table(spark, tables, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are those of the benchmark."""
+    drawn = draw_like_target(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Chance that each document is toxic, learnt from the toxic ones in four fifths of the rows."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 0
+    labels = _table(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
+    model = train_toxicity_model(documents.where(~held_out), labels)
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_TEXT).cast("int").alias("predicted"))

@@ -38,6 +38,10 @@ LOWER_BYTE_CODES[65:91] = BYTE_CODES[97:123]
 SPACED = np.ones(256, bool)
 SPACED[[32, 9, 10, 11, 12, 13]] = False
 
+#: Bytes of words made of digits, letters and characters beyond ASCII.
+ALPHANUMERIC = np.arange(256) >= 128
+ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = True
+
 #: Longest table of powers that a worker keeps for its next tasks.
 KEPT_POWERS = (2 << 20) + 1000
 
