@@ -6,6 +6,7 @@ bounded table and on a stream.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,10 @@ def filter_ingest_day(landed: DataFrame, run_date) -> DataFrame:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+#: Closes the list that a payload is read in; a payload never holds it.
+END_MARK = "\u0001end"
+
+
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use` applied to a value that may be costly and is needed several times."""
     return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
@@ -52,12 +57,14 @@ def message_struct(value: Column) -> Column:
 
     Field names match case-sensitively, unknown fields are ignored, and a value
     whose JSON type does not fit its field is null.  A payload that is not
-    exactly one JSON object gives null: the text is read as a list's only
-    content, so that anything after the object shows up as a second element or
-    an error.
+    exactly one JSON object gives null: the text is read as the first of two
+    list elements, and the second must be the end mark.  Anything after the
+    object thus shows up as a further element, as an error, or, where it closes
+    the list early, by the missing mark.
     """
-    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), ArrayType(MESSAGE), STRICT_JSON)
-    return computed_once(listed, lambda found: F.when(F.size(found) == 1, found[0]))
+    end = json.dumps({"transaction": END_MARK})
+    listed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(f",{end}]")), ArrayType(MESSAGE), STRICT_JSON)
+    return computed_once(listed, lambda found: F.when((F.size(found) == 2) & (F.get(found, F.lit(1))["transaction"] == END_MARK), found[0]))
 
 
 def present(value: Column) -> Column:

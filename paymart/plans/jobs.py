@@ -60,13 +60,17 @@ def backfill(
     topics: Iterable[str] = PAYMENT_TOPICS,
     starting_offsets="earliest",
     ending_offsets="latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Replay retained topic history into line items and replace the line-item snapshot.
 
-    No deduplication or lookups.  Returns the snapshot read back.
+    No deduplication or lookups.  `min_partitions` (default: one for each core)
+    splits large topic partitions, since parsing takes most of the time.
+    Returns the snapshot read back.
     """
     configure(spark)
-    records = read_records(spark, source, topics=topics, starting_offsets=starting_offsets, ending_offsets=ending_offsets)
+    min_partitions = min_partitions or spark.sparkContext.defaultParallelism
+    records = read_records(spark, source, topics=topics, starting_offsets=starting_offsets, ending_offsets=ending_offsets, min_partitions=min_partitions)
     write_snapshot(line_items(records), snapshot)
     return spark.read.parquet(snapshot)
 

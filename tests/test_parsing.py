@@ -113,6 +113,11 @@ NOT_ONE_OBJECT = [
     "{'transaction':'a','orders':[{}]}",
     '{"transaction":"a","orders":[{"cost":NaN}]}',
     '{"transaction":"a","market_data":{"mcc":54x},"orders":[{}]}',
+    '{"transaction":"a","orders":[{}]}] junk',
+    '{"transaction":"a","orders":[{}]}]',
+    '{"transaction":"a","orders":[{}]},{"transaction":"b"}] junk',
+    '{"transaction":"a","orders":[{}]},',
+    '{"transaction":"a","orders":[{}]}][{"transaction":"b"}',
 ]
 
 
