@@ -8,12 +8,14 @@ sizes a and b with a Jaccard similarity of t or more differ in at most
 Candidates: within each band of set sizes a very long sketch is split into
 parts.  Differences spoil at most one part each, so a linked pair still agrees
 on some whole part; parts are compared by a 64-bit XOR of their shingles'
-codes.  Sets of up to `SHORT_SET` shingles have few parts, and the only unspoilt
-one may hold no shingle at all.  They are also compared by single shingles: with
-all shingles in one order, linked sets share one among the first
-n - ceil(t * n) + 1 of each.  The order puts rare shingles first, so that a
-common line brings few texts together.  Verification: pairs that a short sketch of `SKETCH_BITS` can't rule out
-are compared shingle by shingle.
+codes.  Sets of up to `SHORT_SET` shingles would have few parts, and the only
+unspoilt one may hold no shingle at all.  They are compared by single shingles:
+sets of sizes a and b must share o = ceil(t / (1 + t) * (a + b)) shingles, so
+with all shingles in one order they share one among the first a - o + 1 and
+b - o + 1.  The order puts rare shingles first, and each pair of sizes has its
+own keys, so that a common line brings no texts together that can't be linked.
+Verification: pairs that a short sketch of `SKETCH_BITS` can't rule out are
+compared shingle by shingle.
 
 Equal sets form one class first.  Then, so that large groups of near copies
 don't produce all their pairs, every class is compared with one hub: among the
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.text_arrays import BYTE_BASE, LOWER_BYTE_CODES, WORD_BASE, find_words, mix, stretch_hashes, text_of, text_pieces, window_hashes
@@ -39,7 +41,7 @@ SKETCH_BITS = 1024
 #: Parts of a band that a pair right at the threshold keeps unspoilt on average, at least.
 #: Where one part more than the possible differences would be fewer, that many are used.
 SAFE_PARTS = 16
-#: Most shingles of a set that is also compared by its rarest ones.
+#: Most shingles of a set that is compared with others of that size by its rarest ones.
 SHORT_SET = 64
 LOW_48 = np.uint64((1 << 48) - 1)
 
@@ -84,7 +86,7 @@ def _part_keys(sets: np.ndarray, offsets: np.ndarray, similarity: float) -> tupl
     counts = np.array([band_parts(b, similarity) for b in range(int(bands.max(initial=0)) + 2)], np.uint64)
     for step in (0, 1):
         # A set near the top of its band can link with one in the next.
-        chosen = (sizes > 0) if step == 0 else (sizes >= similarity * 2.0 ** (bands + 1))
+        chosen = sizes > SHORT_SET * similarity - 1e-9 if step == 0 else chosen & (sizes >= similarity * 2.0 ** (bands + 1))
         row = np.repeat(np.arange(len(sizes)), sizes)
         use = chosen[row]
         row, own = row[use], sets[use]
@@ -143,7 +145,8 @@ def _shared_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     keys, classes = keys[shared], classes[order[shared]]
     order = np.lexsort((classes, keys))
     keys, classes = keys[order], classes[order]
-    again = np.concatenate([[False], (keys[1:] == keys[:-1]) & (classes[1:] == classes[:-1])])
+    again = np.zeros(len(keys), bool)
+    again[1:] = (keys[1:] == keys[:-1]) & (classes[1:] == classes[:-1])
     keys, classes = keys[~again], classes[~again]
     same = keys[1:] == keys[:-1]
     shared = np.concatenate([[False], same]) | np.concatenate([same, [False]]) if len(keys) else np.zeros(0, bool)
@@ -168,15 +171,33 @@ def _measure_sets(width: int):
 
 
 def _rare_shingles(measured: DataFrame, similarity: float) -> DataFrame:
-    """Of each short set the rarest shingles, one of which any linked short set shares: key, class."""
+    """Keys of short sets, one of which any two linked ones share: key, class, side.
+
+    A key is one of a set's rarest shingles together with the sizes of both sets.
+    `side` says whether the class has the smaller (1) or larger (2) size of the
+    key; only classes of different sides can be linked by it.  It is 0 where both
+    sizes are equal.
+    """
     sets = measured.where(F.size("short") > 0).groupBy("class").agg(F.first("short").alias("short"))
-    shingles = sets.select("class", F.size("short").alias("size"), F.explode("short").alias("key"))
-    common = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    ordered = shingles.join(common, "key").groupBy("class", "size").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+    shingles = sets.select("class", F.size("short").alias("size"), F.explode("short").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ordered = shingles.join(common, "shingle").groupBy("class", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    placed = ordered.select("class", "size", F.size("common").alias("shared"), F.posexplode("common").alias("place", "s"))
     # Shingles of this set alone come first in the order and need no key.
-    alone = F.col("size") - F.size("common")
-    first = F.col("size") - F.ceil(F.col("size") * F.lit(similarity) - 1e-9) + 1
-    return ordered.select(F.explode(F.slice("common", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int"))).alias("s"), "class").select("s.key", "class")
+    rank = F.col("size") - F.col("shared") + F.col("place") + 1
+    percent = round(similarity * 100)
+
+    def linkable(other: Column) -> Column:
+        overlap = F.ceil(percent * (F.col("size") + other) / (100 + percent) - 1e-9)
+        # Equal sets are one class already, so sets of one size differ.
+        return (overlap <= F.least("size", other - (other == F.col("size")).cast("int"))) & (rank <= F.col("size") - overlap + 1)
+
+    sizes = F.sequence(F.ceil(F.col("size") * percent / 100 - 1e-9), F.least(F.floor(F.col("size") * 100 / percent + 1e-9), F.lit(SHORT_SET).cast("long")))
+    keys = placed.select("class", "size", "s.shingle", F.explode(F.filter(sizes, linkable)).alias("other"))
+    side = F.when(F.col("size") < F.col("other"), 1).when(F.col("size") > F.col("other"), 2).otherwise(0)
+    keys = keys.select(F.xxhash64("shingle", F.least("size", "other"), F.greatest("size", "other")).alias("key"), "class", side.alias("side"))
+    met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("side").alias("low"), F.max("side").alias("high")).where("n > 1 and (high = 0 or low < high)")
+    return keys.join(met, "key", "left_semi")
 
 
 def _add_sketches(width: int):
@@ -244,9 +265,9 @@ def link_similar_documents(documents: DataFrame, id_column: str = "doc_id", text
 
     Null and empty texts have no shingles, link with nothing and keep their own
     id.  Equal texts are always linked.  Other columns are ignored; repeated
-    rows stay.  Between sets of up to `SHORT_SET` shingles every link is found for
-    certain; beyond, a pair right at the threshold goes unseen with a chance of
-    less than one in a million.
+    rows stay.  Ids are integers.  Between sets of up to `SHORT_SET` shingles every
+    link is found for certain; beyond, a pair right at the threshold goes unseen
+    with a chance of less than one in a million.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
@@ -257,7 +278,7 @@ def link_similar_documents(documents: DataFrame, id_column: str = "doc_id", text
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.select("text").mapInArrow(_deal_parts(parts, width, similarity), "part int, keys binary, classes binary")
-    dealt.repartitionById(parts, F.col("part")).mapInArrow(_shared_parts, "key long, class long").write.parquet(f"{folder}/shared")
+    dealt.repartitionById(parts, F.col("part")).mapInArrow(_shared_parts, "key long, class long").withColumn("side", F.lit(0)).write.parquet(f"{folder}/shared")
     _rare_shingles(measured, similarity).write.mode("append").parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
@@ -290,12 +311,13 @@ def _open_pairs(shared: DataFrame, texts: DataFrame, components: DataFrame, simi
     still = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     members = placed.join(still, "key").join(texts.select("class", "size", "sketch"), "class")
     bits = [F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SKETCH_BITS // 64)]
-    a = members.select("key", F.col("class").alias("a"), F.col("component").alias("ca"), F.col("size").alias("na"), *[x.alias(f"a{i}") for i, x in enumerate(bits)])
-    b = members.select(F.col("key").alias("kb"), F.col("class").alias("b"), F.col("component").alias("cb"), F.col("size").alias("nb"), *[x.alias(f"b{i}") for i, x in enumerate(bits)])
+    a = members.select("key", "side", F.col("class").alias("a"), F.col("component").alias("ca"), F.col("size").alias("na"), *[x.alias(f"a{i}") for i, x in enumerate(bits)])
+    opposite = F.when(F.col("side") == 0, 0).otherwise(3 - F.col("side"))
+    b = members.select(F.col("key").alias("kb"), opposite.alias("opposite"), F.col("class").alias("b"), F.col("component").alias("cb"), F.col("size").alias("nb"), *[x.alias(f"b{i}") for i, x in enumerate(bits)])
     distance = sum((F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(SKETCH_BITS // 64)), F.lit(0))
     allowed = (1 - similarity) / (1 + similarity)
     near = (F.col("ca") < F.col("cb")) & (F.least("na", "nb") >= F.greatest("na", "nb") * (similarity - 1e-9)) & (distance <= (F.col("na") + F.col("nb")) * allowed + 1e-6)
-    return a.join(b, (F.col("key") == F.col("kb")) & near).select("a", "b").distinct()
+    return a.join(b, (F.col("key") == F.col("kb")) & (F.col("side") == F.col("opposite")) & near).select("a", "b").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:

@@ -45,9 +45,13 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, n
     again[1:] = hashes[1:] == hashes[:-1]
     again[before[:-1][before[:-1] < len(hashes)]] = False
     codes, places = characters(data, offsets)
-    triples = codes * np.uint32(0x9E3779B1)
-    triples[1:] += codes[:-1] * np.uint32(0x85EBCA77)
-    triples[2:] += codes[:-2] * np.uint32(0xC2B2AE3D)
+    # Before its first character a text is blank, whatever text lies there.
+    padded = np.concatenate([np.zeros(2, np.uint32), codes])
+    one, two = padded[1:-1].copy(), padded[:-2].copy()
+    heads = places[:-1][np.diff(places) > 0]
+    one[heads], two[heads] = 0, 0
+    two[heads[heads + 1 < len(codes)] + 1] = 0
+    triples = codes * np.uint32(0x9E3779B1) + one * np.uint32(0x85EBCA77) + two * np.uint32(0xC2B2AE3D)
     triples = ((triples ^ (triples >> np.uint32(15))) * np.uint32(0x2C1B3C6D)) >> np.uint32(16)
     half = BUCKETS // 2
     return [(1 + (hashes % np.uint64(half - 1)).astype(np.int64), before), (np.where(again, 0, 1 + (hashes % np.uint64(half - 1)).astype(np.int64)), before), (half + (triples % half).astype(np.int64), places)]
