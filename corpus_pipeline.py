@@ -1,7 +1,8 @@
 """Prepare a table of documents for training a language model.
 
 Each stage takes (spark, docs, sf_dir) and returns the documents it keeps; the
-last returns their tokens.  `run` writes each result as Parquet and reads it
+last returns their tokens.  `docs` is a stored table, which several scans read in
+the same order.  `run` writes each result as Parquet and reads it
 again for the next stage, so a lost executor costs one stage at most.
 """
 
@@ -18,42 +19,43 @@ from paymart.llm.queries import byte_bpe_file
 from paymart.llm.secret_scan import mask_secrets, scan_secrets
 from paymart.session import work_dir
 
-#: Column that numbers the rows within a stage.
-ROW = "_row"
-
-
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones teach."""
     return keep_known_languages(docs, train_language_model(docs))
 
 
-def _number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a `ROW` number, since a doc_id can be null or repeated; written, so that numbers stay."""
-    path = work_dir(spark, "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+def _number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a column that numbers their rows, since a doc_id can be null or repeated; and its name.
+
+    Numbers follow from a row's place in the stored table, so every scan gives
+    the same ones and the table needs no numbered copy.
+    """
+    number = "_row"
+    while number in docs.columns:
+        number += "_"
+    return docs.withColumn(number, F.monotonically_increasing_id()), number
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id, or any if none has an id."""
-    rows = _number_rows(spark, docs)
-    groups = link_similar_documents(rows, ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = rows.select(ROW, "doc_id").join(groups, ROW).groupBy("component_id").agg(F.min(order)[ROW].alias(ROW)).select(ROW)
-    return rows.join(first, ROW, "left_semi").select(*docs.columns)
+    rows, number = _number_rows(docs)
+    groups = link_similar_documents(rows, number).withColumnsRenamed({"doc_id": number, "component_id": "group"}).drop("n_shingles")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number)
+    first = rows.select(number, "doc_id").join(groups, number).groupBy("group").agg(F.min(order)[number].alias(number)).select(number)
+    return rows.join(first, number, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    rows = _number_rows(spark, docs)
-    found = find_contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW)
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+    rows, number = _number_rows(docs)
+    found = find_contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), number)
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias(number)), number, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials in their texts replaced by a mark."""
-    rows = _number_rows(spark, docs)
-    return mask_secrets(rows, scan_secrets(rows, ROW), ROW).select(*docs.columns)
+    rows, number = _number_rows(docs)
+    return mask_secrets(rows, scan_secrets(rows, number), number).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
