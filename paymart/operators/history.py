@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paymart.sinks.files import file_system, has_data
+from paymart.schemas import ORGANIZATION_COLUMNS
+from paymart.sources.filesystem import file_system, has_data
 
 
 def snapshot_as_of(organizations: DataFrame, day: dt.date) -> DataFrame:
@@ -59,3 +61,31 @@ def record_merchants(spark: SparkSession, snapshot: DataFrame, root: str, day: d
     path = f"{root.rstrip('/')}/{day.isoformat()}-{uuid.uuid4().hex[:8]}"
     add_snapshot(spark.read.parquet(newest) if newest else None, snapshot, day).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def merchant_as_of(lines: DataFrame, history: DataFrame, day: str) -> DataFrame:
+    """Lines with the merchant attributes that held on the date in column `day`.
+
+    At most one version of a merchant holds on a day.  Lines without one (null
+    or unknown merchant, null day, a day before the first version) get nulls.
+    The join is on the merchant and then on the dates, so adaptive execution
+    spreads the lines of a very busy merchant over several tasks.
+    """
+    names = dict(zip([c for c in history.columns if c not in ("id", "valid_from", "valid_to")], ORGANIZATION_COLUMNS[1:], strict=True))
+    versions = history.select(
+        F.col("id").alias("_id"), F.col("valid_from").alias("organization_valid_from"), F.col("valid_to").alias("_valid_to"), *[F.col(c).alias(n) for c, n in names.items()]
+    )
+    holds = (F.col("organization_valid_from") <= F.col(day)) & (F.col("_valid_to").isNull() | (F.col("_valid_to") > F.col(day)))
+    return lines.join(versions, (F.col("organization_id") == F.col("_id")) & holds, "left").drop("_id", "_valid_to")
+
+
+def append_once(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str], partition_by: str) -> DataFrame:
+    """Append the rows whose key is not stored yet, partitioned by one column; returns the whole table.
+
+    Keys compare null-safely, so running a job again doubles no row.
+    """
+    if has_data(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select(*key)
+        rows = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in key], "left_anti").checkpoint()
+    rows.hint("rebalance", partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

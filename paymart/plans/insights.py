@@ -6,13 +6,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import baskets, cards, clients, history
+from paymart.operators import baskets, cards, clients, history, merchants, sequences
 from paymart.plans import jobs
 from paymart.plans.reports import dedup_lines
 from paymart.plans.tables import broker, payment_lines, table
 from paymart.session import configure, work_dir
 from paymart.sinks.catalog import publish_mart
 from paymart.streaming.card_bursts import start_card_bursts
+from paymart.streaming.city_alerts import start_city_alerts
 
 SNAPSHOT_DATES = tuple(dt.date(year, 1, 1) for year in range(2023, 2027))
 
@@ -72,3 +73,22 @@ def job_stream_card_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_card_bursts(spark, broker(tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     schema = "card_number string, burst_start timestamp, burst_end timestamp, payments long"
     return spark.read.schema(schema).parquet(f"{root}/out")
+
+
+def merchant_unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a merchant took far more or far fewer payments than usual."""
+    return merchants.unusual_hours(dedup_lines(spark, tables_dir))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order in which at least one client in twenty buys from product categories."""
+    purchases = sequences.client_purchases(dedup_lines(spark, tables_dir), table(spark, tables_dir, "cards"), table(spark, tables_dir, "peoples"))
+    return sequences.purchase_sequences(purchases)
+
+
+def job_stream_city_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of cards that were just used in another city, as the alert stream wrote them."""
+    configure(spark)
+    root = work_dir(spark, "city-alerts")
+    start_city_alerts(spark, broker(tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema("card_number string, transaction_id string, transaction_timestamp timestamp, city string").parquet(f"{root}/out")

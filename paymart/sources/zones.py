@@ -7,16 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paymart.schemas import ENRICHED, ENRICHED_COLUMNS, LANDED
+from paymart.schemas import ENRICHED, LANDED
+from paymart.sources.rewrites import read_rewritten
 
 
 def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
     """Landed records with kafka_date (DATE) and kafka_hour (INT) from the folder names.
 
     The folder is written by a streaming file sink, so only files in the
-    sink's log are read; stray files written beside them are ignored.
+    sink's log are read; stray files written beside them are ignored.  Files
+    that a later job merged, refilled or rid of erased cards count as rewritten.
     """
-    return spark.read.schema(LANDED).parquet(path)
+    return read_rewritten(spark, path, LANDED)
 
 
 def read_landed_day(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
@@ -35,4 +37,4 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     transaction_date comes from the folder names; a table without data files
     reads as empty.
     """
-    return spark.read.schema(ENRICHED).option("basePath", path).parquet(path).select(*ENRICHED_COLUMNS)
+    return read_rewritten(spark, path, ENRICHED)
