@@ -70,11 +70,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
 
     Null and empty texts have no words and match nothing, on either side; an
     empty benchmark finds nothing.  Items without id find passages but aren't
-    listed.  Ids should tell documents apart: rows under one id share the spans
-    found in any of them.  Other columns are ignored.
+    listed.  Different texts under one id, or without id, are judged apart.
+    Other columns are ignored.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    text = F.col(text_column).cast("string")
+    # An id and its text's hash name a document, since ids can be null or repeated.
+    rows = documents.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")).alias("doc_id"), text.alias("text"))
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).cast("string").alias("text")).select("item", _words("text").alias("words")).where("size(words) > 0")
     long_items = items.where(F.size("words") >= WINDOW)
     short_items = items.where(F.size("words") < WINDOW)
@@ -122,7 +124,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_column: st
     result = counted.join(by_document.join(by_item, "doc_id", "left"), "doc_id", "left")
     no_items = F.array().cast("array<string>")
     return result.select(
-        "doc_id",
+        F.col("doc_id.id").alias("doc_id"),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.size(F.coalesce("items", no_items)).cast("long").alias("n_items"),

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paymart.llm.text_arrays import BYTE_BASE, BYTE_CODES, SPACED, characters, find_words, stretch_hashes, sums_by_text, text_of, text_pieces, window_hashes
 from paymart.session import work_dir
@@ -173,13 +174,15 @@ def apply_quality_rules(documents: DataFrame, id_column: str = "doc_id", text_co
     half of its words in repeated triples.  Others are kept if their log
     perplexity lies in the band.  Null and empty texts have no words and fail.
     Rows without language form a group of their own; a text without four
-    characters has no perplexity.  Repeated rows are judged alike.
+    characters has no perplexity.  Repeated rows are judged alike; ids of any
+    type are only handed on.
     """
     spark = documents.sparkSession
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("language"), F.col(text_column).cast("string").alias("text"))
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(language_column).cast("string"), F.lit("")).alias("language"), F.col(text_column).cast("string").alias("text"))
     counted = rows.select("text").mapInArrow(_count_runs, "run int, n long").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
     model = kneser_ney(counted["run"].to_numpy(np.uint32), counted["n"].to_numpy(np.int64)) if len(counted) else []
-    schema = "doc_id long, language string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    schema = T.StructType([rows.schema["doc_id"], T.StructField("language", T.StringType()), *(T.StructField(x, T.LongType()) for x in counts), T.StructField("log_perplexity", T.DoubleType())])
     path = work_dir(spark, "perplexity")
     rows.mapInArrow(_measure(model), schema).withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")).write.parquet(path)
     measured = spark.read.parquet(path)
@@ -187,4 +190,5 @@ def apply_quality_rules(documents: DataFrame, id_column: str = "doc_id", text_co
     reach = (F.col("q")[1] - F.col("q")[0]) * band_width
     bands = quartiles.select("language", (F.col("q")[0] - reach).alias("lowest"), (F.col("q")[1] + reach).alias("highest"))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    return measured.join(bands, "language", "left").withColumn("kept", ~F.col("base_failed") & inside)
+    # One row for each language, so half of all texts in one language make no busy task.
+    return measured.join(F.broadcast(bands), "language", "left").withColumn("kept", ~F.col("base_failed") & inside)

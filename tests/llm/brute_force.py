@@ -64,7 +64,7 @@ def similar_groups(texts: dict, width: int = 5) -> dict:
         sets[i] = {tuple(words[j : j + width]) for j in range(max(len(words) - width + 1, 1))} if words else set()
     label = {i: i for i in sets}
     changed = True
-    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 5 * min(len(sets[a]), len(sets[b])) >= 4 * max(len(sets[a]), len(sets[b])) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     while changed:
         changed = False
         for a, b in links:
