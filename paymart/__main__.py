@@ -6,6 +6,7 @@
     python -m paymart backfill --servers kafka1:9092 --root /lake
     python -m paymart enrich-day --root /lake [--run-date 2026-03-04 ...]
     python -m paymart build-marts --root /lake
+    python -m paymart update-marts --root /lake    (adds new lines only)
     python -m paymart land --tables /data/tables --root /lake         (runs until stopped)
     python -m paymart streaming-mart --tables /data/tables --root /lake  (runs until stopped)
     python -m paymart compact-landing --root /lake
@@ -24,6 +25,7 @@ import argparse
 import datetime as dt
 
 from paymart.plans import insights, jobs, reports, storage, streams, upkeep
+from paymart.plans.mart_updates import update_marts
 from paymart.plans.tables import broker, table
 from paymart.schemas import LOOKUP_TABLES
 from paymart.session import build_session
@@ -47,7 +49,7 @@ def _report(name: str):
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="paymart", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("command", choices=["report", "batch-cycle", "snapshot", "backfill", "enrich-day", "build-marts", "land", "streaming-mart", "compact-landing", "refill-landing", "erase-clients"])
+    parser.add_argument("command", choices=["report", "batch-cycle", "snapshot", "backfill", "enrich-day", "build-marts", "update-marts", "land", "streaming-mart", "compact-landing", "refill-landing", "erase-clients"])
     parser.add_argument("name", nargs="?", help="report name, for the report command")
     parser.add_argument("--tables", help="folder of input tables")
     parser.add_argument("--servers", help="Kafka bootstrap servers; otherwise payment_records in --tables")
@@ -98,6 +100,8 @@ def main(argv=None) -> None:
             print(day, jobs.enrich_day(spark, raw_zone, lookups, enriched, day).count(), "new lines")
     elif args.command == "build-marts":
         jobs.build_marts(spark, enriched, f"{args.root}/marts").show(truncate=False)
+    elif args.command == "update-marts":
+        update_marts(spark, enriched, f"{args.root}/marts").show(truncate=False)
     elif args.command == "land":
         start_landing(spark, source, raw_zone, f"{args.root}/checkpoints/landing").awaitTermination()
     elif args.command == "compact-landing":

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.money import money_total, to_money
+from paymart.functions.ordering import first_by
 from paymart.functions.text import extract_city
 
 JUMP_MINUTES = 60
@@ -103,3 +104,23 @@ def segment_cards(lines: DataFrame, segments: int = SEGMENTS, starts: int = SEGM
         points.unpersist()
     best = min(fitted, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
     return best.transform(points).select("card_number", "payments", "total_amount", "last_transaction", "segment")
+
+
+def common_purchase_points(lines: DataFrame, cards: DataFrame) -> DataFrame:
+    """Merchants where blocked cards had paid, and how far their number lies above chance.
+
+    Card data stolen at one merchant is misused elsewhere, so the cards blocked
+    later have that merchant in common.  A card counts once per merchant.  With
+    `share` as the blocked part of all cards that paid anywhere, a merchant of n
+    cards is expected to have n * share blocked ones; z_score gives the distance
+    in standard deviations (null if every card is blocked).  Only cards of the
+    card lookup count; of several rows for one number, that with the smallest id.
+    """
+    known = first_by(cards.where("card_number is not null"), ["card_number"], ["id", "status"])
+    known = known.select("card_number", F.coalesce(F.col("status") == "blocked", F.lit(False)).alias("blocked"))
+    visits = lines.where("organization_id is not null").select("organization_id", "card_number").distinct().join(known, "card_number").checkpoint()
+    every, blocked = visits.select("card_number", "blocked").distinct().agg(F.count(F.lit(1)), F.count_if("blocked")).first()
+    share = blocked / every if every else 0.0
+    merchants = visits.groupBy("organization_id").agg(F.count(F.lit(1)).alias("cards"), F.count_if("blocked").alias("blocked_cards")).where("blocked_cards > 0")
+    spread = F.sqrt(F.col("expected") * F.lit(1 - share))
+    return merchants.withColumn("expected", F.col("cards") * F.lit(share)).withColumn("z_score", F.try_divide(F.col("blocked_cards") - F.col("expected"), spread))

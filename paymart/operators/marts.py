@@ -9,7 +9,7 @@ merchant or card costs one row per input partition on the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions.money import money_mean, money_total, to_money
@@ -58,33 +58,62 @@ WINDOW_ACTIVITY_COLUMNS = (
 )
 
 
+def _line_totals(lines: DataFrame, *keys: Column) -> DataFrame:
+    """Unrounded totals of each group; such totals of different lines can be added up by `add_totals`."""
+    return lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        money_total(F.col("price")).alias("_total"),
+        F.count("price").alias("_priced"),
+        F.min("transaction_timestamp").alias("first_transaction"),
+        F.max("transaction_timestamp").alias("last_transaction"),
+    )
+
+
+TOTALS = ("transaction_count", "_total", "_priced", "first_transaction", "last_transaction")
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """Merge rows of equal groups, nulls being equal.  `_added` counts the lines that are new."""
+    merge = {"first_transaction": F.min, "last_transaction": F.max}
+    summed = (*TOTALS, "_added")
+    return totals.groupBy(*[c for c in totals.columns if c not in summed]).agg(*[merge.get(c, F.sum)(c).alias(c) for c in summed])
+
+
+def turnover_totals(enriched: DataFrame) -> DataFrame:
+    return _line_totals(
+        enriched,
+        F.col("bank_name"),
+        F.col("bank_abbreviation").alias("bank_abbr"),
+        F.col("mcc"),
+        F.col("mcc_description").alias("mcc_desc"),
+        utc_hour_start(F.col("transaction_timestamp")).alias("hour"),
+    )
+
+
+def finish_turnover(totals: DataFrame) -> DataFrame:
+    rows = totals.withColumn("total_amount", to_money(F.col("_total"))).withColumn("average_receipt", money_mean(F.col("_total"), F.col("_priced")))
+    return rows.select(*TURNOVER_COLUMNS).orderBy(F.col("hour").asc_nulls_first(), F.col("bank_name").asc_nulls_first())
+
+
 def turnover(enriched: DataFrame) -> DataFrame:
     """Hourly turnover by issuing bank and merchant category (the line's own code).
 
     Lines without an event time share a null hour.  Sorted by hour, then
     bank, ascending with nulls first.
     """
-    grouped = enriched.groupBy(
-        "bank_name",
-        F.col("bank_abbreviation").alias("bank_abbr"),
-        "mcc",
-        F.col("mcc_description").alias("mcc_desc"),
-        utc_hour_start(F.col("transaction_timestamp")).alias("hour"),
-    ).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        money_total(F.col("price")).alias("_total"),
-        F.count("price").alias("_priced"),
-    )
-    return grouped.select(
-        "bank_name",
-        "bank_abbr",
-        "mcc",
-        "mcc_desc",
-        "hour",
-        "transaction_count",
-        to_money(F.col("_total")).alias("total_amount"),
-        money_mean(F.col("_total"), F.col("_priced")).alias("average_receipt"),
-    ).orderBy(F.col("hour").asc_nulls_first(), F.col("bank_name").asc_nulls_first())
+    return finish_turnover(turnover_totals(enriched))
+
+
+def product_line_totals(lines: DataFrame, pattern: str = CITY_PATTERN) -> DataFrame:
+    return _line_totals(lines, extract_city(F.col("address"), pattern).alias("city"), F.col("position"))
+
+
+def _by_total(totals: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return totals.withColumn("total_amount", to_money(F.col("_total"))).select(*columns).orderBy(F.col("total_amount").desc_nulls_last())
+
+
+def finish_top_products(totals: DataFrame) -> DataFrame:
+    return _by_total(totals, TOP_PRODUCTS_COLUMNS)
 
 
 def product_totals(lines: DataFrame, pattern: str = CITY_PATTERN) -> DataFrame:
@@ -105,35 +134,21 @@ def top_products(lines: DataFrame, pattern: str = CITY_PATTERN) -> DataFrame:
     return product_totals(lines, pattern).orderBy(F.col("total_amount").desc_nulls_last())
 
 
+def card_totals(enriched: DataFrame) -> DataFrame:
+    return _line_totals(enriched, F.col("bank_name"), F.col("payment_system").alias("pay_system"), mask_card(F.col("card_number")).alias("masked_card"))
+
+
+def finish_card_activity(totals: DataFrame) -> DataFrame:
+    return _by_total(totals, CARD_ACTIVITY_COLUMNS)
+
+
 def card_activity(enriched: DataFrame) -> DataFrame:
     """Line count, total, first and last payment time per masked card, bank and payment system.
 
     Cards that share a mask, bank and payment system merge; full card
     numbers never reach the output.  Sorted by total, largest first, nulls last.
     """
-    return (
-        enriched.groupBy(
-            "bank_name",
-            F.col("payment_system").alias("pay_system"),
-            mask_card(F.col("card_number")).alias("masked_card"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("transaction_count"),
-            money_total(F.col("price")).alias("_total"),
-            F.min("transaction_timestamp").alias("first_transaction"),
-            F.max("transaction_timestamp").alias("last_transaction"),
-        )
-        .select(
-            "bank_name",
-            "pay_system",
-            "masked_card",
-            "transaction_count",
-            to_money(F.col("_total")).alias("total_amount"),
-            "first_transaction",
-            "last_transaction",
-        )
-        .orderBy(F.col("total_amount").desc_nulls_last())
-    )
+    return finish_card_activity(card_totals(enriched))
 
 
 def running_totals_agg(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import baskets, cards, clients, history, merchants, sequences
+from paymart.operators import baskets, cards, clients, forecast, history, merchants, prices, sequences
 from paymart.plans import jobs
 from paymart.plans.reports import dedup_lines
 from paymart.plans.tables import broker, payment_lines, table
@@ -92,3 +92,25 @@ def job_stream_city_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "city-alerts")
     start_city_alerts(spark, broker(tables_dir), f"{root}/out", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema("card_number string, transaction_id string, transaction_timestamp timestamp, city string").parquet(f"{root}/out")
+
+
+def common_purchase_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where more blocked cards had paid than chance explains."""
+    return cards.common_purchase_points(dedup_lines(spark, tables_dir), table(spark, tables_dir, "cards"))
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the prices of the same products move from day to day in each category."""
+    return prices.category_price_index(dedup_lines(spark, tables_dir))
+
+
+def job_forecast_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments to expect per merchant category in each hour of the next day."""
+    return forecast.forecast_payments(dedup_lines(spark, tables_dir))
+
+
+def job_publish_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending by category and client city for outside readers, published as a mart without small groups."""
+    mart = clients.city_spending(dedup_lines(spark, tables_dir), table(spark, tables_dir, "cards"), table(spark, tables_dir, "peoples"))
+    publish_mart(spark, mart, jobs.MARTS_DATABASE, "city_spending", work_dir(spark, "city-spending"))
+    return spark.table(f"{jobs.MARTS_DATABASE}.city_spending")

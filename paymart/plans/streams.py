@@ -17,6 +17,7 @@ from paymart.operators.marts import card_activity_by_minute, flatten_window
 from paymart.operators.messages import decode_envelope
 from paymart.operators.quality import window_reconciliation
 from paymart.plans import jobs
+from paymart.plans.mart_updates import update_marts
 from paymart.plans.tables import broker, lookups, table, timed_pattern_lines
 from paymart.schemas import LOOKUP_TABLES, PAYMENT_TOPIC_PATTERN, PAYMENT_TOPICS
 from paymart.session import configure, work_dir
@@ -142,6 +143,21 @@ def job_build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.build_marts(spark, path, f"{root}/marts")
 
 
+def job_update_marts(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2026, 3, 6)) -> DataFrame:
+    """What each landed day from `first` on adds to the marts, which start from the days before."""
+    configure(spark)
+    root = work_dir(spark, "update-marts")
+    raw, dims = land(spark, tables_dir, root), lookups(spark, tables_dir)
+    days = jobs.landed_dates(spark, raw)
+    for day in (d for d in days if d < first):
+        jobs.enrich_day(spark, raw, dims, f"{root}/enriched", day)
+    added = update_marts(spark, f"{root}/enriched", f"{root}/marts").limit(0).withColumn("kafka_date", F.lit(first))
+    for day in (d for d in days if d >= first):
+        jobs.enrich_day(spark, raw, dims, f"{root}/enriched", day)
+        added = added.unionByName(update_marts(spark, f"{root}/enriched", f"{root}/marts").withColumn("kafka_date", F.lit(day)))
+    return added.select("mart", "kafka_date", "lines_added", "groups_added", "groups_changed")
+
+
 def mart_preview(spark: SparkSession, tables_dir: str, name: str = "turnover", n: int = 10) -> DataFrame:
     """The first rows of a published mart in a total order, after listing the marts."""
     configure(spark)

@@ -75,6 +75,11 @@ def read_rewritten(spark: SparkSession, path: str, schema: StructType, with_file
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
+def current_files(spark: SparkSession, path: str, schema: StructType) -> set[str]:
+    """Files that a reader of the table reads now."""
+    return {_plain(f) for f in read_rewritten(spark, path, schema).inputFiles()} if has_data(spark, path) else set()
+
+
 def rewrite_files(spark: SparkSession, path: str, rows: DataFrame, replaced: Collection[str], partition_by: Sequence[str] = ()) -> None:
     """Let `rows` stand for the `replaced` files (as `_file` has them); without any, they are added."""
     run, root = uuid.uuid4().hex, f"{path.rstrip('/')}.rewrites"
