@@ -38,6 +38,8 @@ BLOCK_PAIRS, BLOCK_TEXTS, PART_BYTES = 2_500_000, 60_000, 64 << 20
 FREQUENT_SHARE = 2.0**-17
 #: Slots that travel in one row when the parts' statistics are added up.
 CHUNK = 1 << 14
+#: Spark's setting to delete a query's shuffle files when it ends.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Quartile distances that a score may lie outside the middle half of its language.
 BAND_WIDTH = 4.0
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -193,9 +195,16 @@ def _add_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_pair_model(rows: DataFrame, parts: int) -> PairModel | None:
     """Count the pairs of neighbouring words in all texts (columns number and text); None without any."""
-    counted = rows.mapInArrow(_send_counts(parts), COUNTED).repartitionById(parts, F.col("part")).mapInArrow(_add_counts(parts), STATISTICS)
-    # At most SLOTS / CHUNK rows of slots, and two small rows a part.
-    found = counted.repartitionById(SLOTS // CHUNK, F.greatest("chunk", F.lit(0))).mapInArrow(_add_chunks, STATISTICS).collect()
+    conf = rows.sparkSession.conf
+    earlier = conf.get(CLEAN_UP)
+    # The sent pairs fill much disk, and scoring sends its own.
+    conf.set(CLEAN_UP, "true")
+    try:
+        counted = rows.mapInArrow(_send_counts(parts), COUNTED).repartitionById(parts, F.col("part")).mapInArrow(_add_counts(parts), STATISTICS)
+        # At most SLOTS / CHUNK rows of slots, and two small rows a part.
+        found = counted.repartitionById(SLOTS // CHUNK, F.greatest("chunk", F.lit(0))).mapInArrow(_add_chunks, STATISTICS).collect()
+    finally:
+        conf.set(CLEAN_UP, earlier)
     if not found:
         return None
     chunks = sorted((r for r in found if r.chunk >= 0), key=lambda r: r.chunk)
