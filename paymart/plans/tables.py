@@ -35,8 +35,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def broker(tables_dir: str) -> BrokerSource:
-    """The folder's payment records as a broker source."""
-    return BrokerSource(path=tables_dir, glob=f"{RECORDS}.parquet")
+    """The folder's payment records, one file or a folder of files, as a broker source.
+
+    The name is written as a pattern (in braces), since a stream refuses the plain path of a single file.
+    """
+    return BrokerSource(path=f"{tables_dir.rstrip('/')}/{{{RECORDS}.parquet}}")
 
 
 def records(spark: SparkSession, tables_dir: str, topics=PAYMENT_TOPICS, pattern=None) -> DataFrame:

@@ -26,7 +26,7 @@ class BrokerSource:
     """Where broker records come from.
 
     servers: Kafka bootstrap servers; when set, the Kafka connector is used.
-    path: otherwise, a folder of Parquet files with the broker record layout.
+    path: otherwise, a folder of Parquet files with the broker record layout, or a pattern of such paths.
     glob: optional file-name filter inside `path`.
     options: extra reader options (Kafka security settings and the like).
     """
