@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import UTC, broker_records
-from paymart.operators.clients import link_misspelt
+from paymart.operators.clients import link_misspelt, similar_names
 from paymart.operators.history import append_once, merchant_as_of
 from paymart.operators.merchants import unusual_hours
 from paymart.operators.sequences import purchase_sequences
@@ -54,6 +54,13 @@ def test_misspelt_names_linked_as_by_all_pairs(spark):
     assert got == {k: (min(group[k])[0], len(group[k])) for k in name}
 
 
+def test_names_compared_without_a_copy_in_every_task(spark):
+    persons = spark.createDataFrame([(1, "аб в", DAY), (2, "аб г", DAY), (3, "вг д", DAY)], "person long, name string, birth_date date").limit(3)
+    links = similar_names(persons)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+
+
 def test_planted_typing_errors_all_found(spark, sf001):
     people = spark.read.parquet(f"{sf001}/peoples.parquet").where("length(trim(last_name)) > 2 and birth_date is not null and first_name is not null")
     place = (F.pmod("id", F.char_length(F.trim("last_name"))) + 1).cast("int")
